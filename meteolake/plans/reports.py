@@ -248,3 +248,19 @@ def period_reports(spark: SparkSession, source, start=DEFAULT_START, end=DEFAULT
     """All eight period reports for one start and end, as lazy DataFrames by name."""
     t = Tables.of(spark, source)
     return {name: fn(spark, t, start, end) for name, fn in REPORTS.items()}
+
+
+def period_report_rows(spark: SparkSession, source, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """All eight period reports as one table: the report's name and each of its rows as JSON.
+
+    One plan for a dashboard feed; each report keeps its own aggregation and
+    only its (small) result rows are unioned.
+    """
+    parts = [
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
+        for name, df in period_reports(spark, source, start, end).items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
