@@ -82,22 +82,27 @@ _NUMBER_FIELDS = [
 ]
 
 RESPONSE_COLUMNS = ["response_id", "target_id", "city_query", "fetched_at", "status_code"]
+READING_FIELDS = [f.name for f in RAW_READINGS_SCHEMA.fields if f.name != "measurement_id"]
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Each distinct response with ``reason`` (NULL when accepted) and its parsed payload.
+    """Each distinct response with ``reason`` (NULL when accepted) and its flattened payload.
 
-    Rows repeated with the same ``response_id`` are copies and count once.
     The body is parsed twice inside the JVM: ``try_parse_json`` decides
     whether it is one complete JSON object, and ``from_json`` with the payload
     schema binds the fields.  A field of the wrong JSON type (text where a
     number is expected, a fraction in an integer field, a scalar where an
     object is expected) makes ``from_json`` keep the record in its corrupt
     column while still returning the other fields.
+
+    Rows repeated with the same ``response_id`` are copies and count once.
+    They are merged after parsing: the shuffle then moves flattened columns
+    rather than raw bodies, and filters on ``reason`` cannot be pushed below
+    the merge, so each body is parsed once.
     """
-    distinct = responses.dropDuplicates(["response_id"])
-    parsed = distinct.select(
-        "*",
+    parsed = responses.select(
+        *RESPONSE_COLUMNS,
+        "body",
         F.expr("try_parse_json(body)").alias("_v"),
         F.from_json("body", PAYLOAD_DDL, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_p"),
     )
@@ -114,12 +119,10 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(F.col("_p.dt").isNull(), "missing_dt")
         .when(first_condition.isNull() | first_condition["id"].isNull(), "missing_condition")
     )
-    return parsed.withColumn("reason", reason)
-
-
-def flatten_payload(accepted: DataFrame) -> DataFrame:
-    """The 27 reading columns of accepted responses (all but ``measurement_id``)."""
-    return accepted.select(*RESPONSE_COLUMNS, *[expr.alias(name) for name, expr in _flatten_columns()])
+    flat = parsed.select(
+        *RESPONSE_COLUMNS, reason.alias("reason"), *[expr.alias(name) for name, expr in _flatten_columns()]
+    )
+    return flat.dropDuplicates(["response_id"])
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
@@ -128,7 +131,9 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
 
 def accepted_rows(classified: DataFrame) -> DataFrame:
     """Flattened accepted responses, still keyed by ``response_id`` and ``fetched_at``."""
-    return flatten_payload(classified.where(F.col("reason").isNull()))
+    return classified.where(F.col("reason").isNull()).select(
+        *RESPONSE_COLUMNS, *READING_FIELDS
+    )
 
 
 def number_readings(accepted: DataFrame, after_id: "int | Column") -> DataFrame:
