@@ -79,8 +79,9 @@ def partition_measurements(spark: SparkSession, source, target: str | None = Non
     dest = (target or f"{fresh_scratch_folder(spark, 'layout')}/{MEASUREMENTS}.parquet").rstrip("/")
     staging = f"{dest}.staging-{uuid.uuid4().hex[:12]}"
     facts = t.read(MEASUREMENTS).select(*[f.name for f in MEASUREMENTS_SCHEMA.fields])
-    # Cluster rows by day so each task writes few, large files per folder.
-    by_day = facts.withColumn("dt_date", utc_date(F.col("dt"))).repartition("dt_date")
+    # Range-partition on (day, id): each task writes one or two day folders,
+    # and a day holding a large share of the rows is split over several tasks.
+    by_day = facts.withColumn("dt_date", utc_date(F.col("dt"))).repartitionByRange("dt_date", "measurement_id")
     by_day.write.mode("errorifexists").partitionBy("dt_date").parquet(staging)
     dest_path, fs = _hadoop_path(spark, dest)
     staged_path, _ = _hadoop_path(spark, staging)

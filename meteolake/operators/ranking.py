@@ -8,9 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-
-
 def best_by(
     df: DataFrame,
     keys: Sequence[str],

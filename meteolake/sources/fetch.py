@@ -24,7 +24,7 @@ from meteolake.jobs.appends import append, stage
 from meteolake.jobs.star import _target_tables
 from meteolake.operators.sequence import with_global_position
 from meteolake.plans.responses import largest_id
-from meteolake.tables import API_RESPONSES, API_RESPONSES_SCHEMA, POLL_TARGETS, Tables
+from meteolake.tables import API_RESPONSES, API_RESPONSES_SCHEMA, POLL_TARGETS
 
 # A transport sends one request and returns (status_code or None, body or None).
 Transport = Callable[[str, dict], "tuple[int | None, str | None]"]

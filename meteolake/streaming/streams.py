@@ -28,7 +28,6 @@ from meteolake.tables import (
     MEASUREMENTS,
     RAW_READINGS,
     RAW_READINGS_SCHEMA,
-    SCHEMAS,
     Tables,
     _hadoop_path,
     fresh_scratch_folder,

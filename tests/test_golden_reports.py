@@ -13,6 +13,7 @@ def ts(s):
     return dt.datetime.fromisoformat("2024-" + s)
 
 
+# Cities, conditions and readings below are made up for the test.
 FACTS = [
     # id, city, weather, temperature, temp_min, temp_max, wind, dt, sunrise, sunset, timezone
     (1, 1, 600, -5.00, -9.00, 45.00, 40.00, "03-18 10:10:09", "03-18 05:30:00", "03-18 17:30:00", 3600),
