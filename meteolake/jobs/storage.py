@@ -18,7 +18,7 @@ from meteolake.tables import (
     RAW_READINGS,
     SCHEMAS,
     Tables,
-    _hadoop_path,
+    hadoop_path,
     fresh_scratch_folder,
 )
 
@@ -83,10 +83,10 @@ def partition_measurements(spark: SparkSession, source, target: str | None = Non
     # and a day holding a large share of the rows is split over several tasks.
     by_day = facts.withColumn("dt_date", utc_date(F.col("dt"))).repartitionByRange("dt_date", "measurement_id")
     by_day.write.mode("errorifexists").partitionBy("dt_date").parquet(staging)
-    dest_path, fs = _hadoop_path(spark, dest)
-    staged_path, _ = _hadoop_path(spark, staging)
+    dest_path, fs = hadoop_path(spark, dest)
+    staged_path, _ = hadoop_path(spark, staging)
     if fs.exists(dest_path):
-        aside, _ = _hadoop_path(spark, f"{dest}.replaced-{uuid.uuid4().hex[:12]}")
+        aside, _ = hadoop_path(spark, f"{dest}.replaced-{uuid.uuid4().hex[:12]}")
         if not fs.rename(dest_path, aside):
             raise RuntimeError(f"could not move the previous layout at {dest} aside")
     if not fs.rename(staged_path, dest_path):

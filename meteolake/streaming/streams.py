@@ -29,7 +29,7 @@ from meteolake.tables import (
     RAW_READINGS,
     RAW_READINGS_SCHEMA,
     Tables,
-    _hadoop_path,
+    hadoop_path,
     fresh_scratch_folder,
     has_data_files,
 )
@@ -45,7 +45,7 @@ def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: i
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if fs.exists(p) and fs.isFile(p):
         return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
     return reader.parquet(path)

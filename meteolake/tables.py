@@ -95,7 +95,7 @@ KEYS: dict[str, str] = {
 }
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -103,13 +103,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that serves it (local, HDFS, object store)."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a file, or a folder holding at least one visible Parquet part."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return False
     if fs.isFile(p):

@@ -74,3 +74,23 @@ def test_stream_load_matches_batch_load(spark, split_log):
     got = streams.stream_load_measurement(spark, split_log, files_per_batch=1)
     expected = loads.load_measurement(spark, split_log).select(*got.columns)
     assert bag(got) == bag(expected)
+
+
+def test_stream_load_resumes_from_its_checkpoint(spark, tables_dir, workdir):
+    import tempfile
+
+    src = tempfile.mkdtemp(prefix="stream-resume-")
+    base = Tables(spark, root=f"{tables_dir}/sf0.001")
+    raw = base.read(RAW_READINGS)
+    for name in ("cities", "conditions", "measurements"):
+        base.read(name).write.parquet(f"{src}/{name}.parquet")
+    raw.where("measurement_id % 2 = 0").coalesce(1).write.parquet(f"{src}/{RAW_READINGS}.parquet")
+    first = streams.stream_load_measurement(spark, src, target=workdir).count()
+    # More readings arrive; the restarted stream reads only the new file.
+    raw.where("measurement_id % 2 = 1").coalesce(1).write.mode("append").parquet(f"{src}/{RAW_READINGS}.parquet")
+    second = streams.stream_load_measurement(spark, src, target=workdir).count()
+    third = streams.stream_load_measurement(spark, src, target=workdir).count()
+    expected = loads.load_measurement(spark, f"{tables_dir}/sf0.001").count()
+    assert first + second == expected and third == 0
+    facts = Tables(spark, root=workdir, base=src).read("measurements")
+    assert facts.groupBy("measurement_id").count().where("count > 1").count() == 0
