@@ -23,8 +23,9 @@ def utc_date(ts: "str | Column") -> Column:
 
 
 def utc_hour(ts: "str | Column") -> Column:
-    """Start of the UTC hour containing the timestamp, as TIMESTAMP_NTZ."""
-    return F.date_trunc("HOUR", _c(ts)).cast("timestamp_ntz")
+    """Start of the UTC hour containing the timestamp, as TIMESTAMP_NTZ (no time zone involved)."""
+    c = _c(ts)
+    return F.timestamp_add("HOUR", F.hour(c), F.to_date(c).cast("timestamp_ntz"))
 
 
 def micros_of_day(ts: "str | Column") -> Column:
@@ -46,6 +47,12 @@ def epoch_micros(ts: "str | Column") -> Column:
     return days * 86_400_000_000 + micros_of_day(c)
 
 
+def seconds_between(start: "str | Column", end: "str | Column") -> Column:
+    """Whole seconds from ``start`` to ``end`` (negative when end is earlier), truncated toward zero."""
+    diff = epoch_micros(end) - epoch_micros(start)
+    return F.when(diff >= 0, F.floor(diff / 1_000_000)).otherwise(-F.floor(-diff / 1_000_000)).cast("bigint")
+
+
 def in_daylight_utc(dt="dt", sunrise="sys_sunrise", sunset="sys_sunset") -> Column:
     """The time of day of ``dt`` lies between those of sunrise and sunset, inclusive.
 

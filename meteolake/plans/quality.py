@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meteolake.functions.clock import seconds_between
 from meteolake.operators.scans import blocked_prefix
 from meteolake.tables import CITIES, CONDITIONS, KEYS, MEASUREMENTS, RAW_READINGS, Tables
 
@@ -125,7 +126,7 @@ def late_readings(spark: SparkSession, source, block_ids: int = 1 << 20) -> Data
         "measurement_id",
         "city_id",
         "dt",
-        F.timestamp_diff("SECOND", F.col("dt"), F.col("_prior")).alias("behind_seconds"),
+        seconds_between(F.col("dt"), F.col("_prior")).alias("behind_seconds"),
     )
 
 

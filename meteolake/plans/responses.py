@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.clock import epoch_seconds_to_utc
+from meteolake.functions.clock import epoch_seconds_to_utc, seconds_between
 from meteolake.operators.sequence import with_global_position
 from meteolake.tables import API_RESPONSES, POLL_TARGETS, RAW_READINGS, RAW_READINGS_SCHEMA, Tables
 
@@ -176,7 +176,7 @@ def observation_lag(spark: SparkSession, source, late_after_seconds: int = 3600)
     """Per city, how far the observation time of accepted responses lags their fetch time."""
     t = Tables.of(spark, source)
     accepted = accepted_rows(classify_responses(t.read(API_RESPONSES)))
-    lag = F.timestamp_diff("SECOND", F.col("dt"), F.col("fetched_at"))
+    lag = seconds_between(F.col("dt"), F.col("fetched_at"))
     return (
         accepted.select("city_id", lag.alias("lag"))
         .groupBy("city_id")
