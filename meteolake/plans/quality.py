@@ -172,3 +172,37 @@ def condition_conflicts(spark: SparkSession, source) -> DataFrame:
     return _label_conflicts(
         t.read(RAW_READINGS), t.read(CONDITIONS), "weather_id", ["weather_main", "weather_description"]
     )
+
+
+def city_reporting_status(spark: SparkSession, source, silent_after_days: int = 7) -> DataFrame:
+    """Per city, whether it reports: first and last observation, readings, and a status.
+
+    Covers every city of the dimension and of the reading log.  ``status`` is
+    'never_reported' (in the dimension, no reading), 'silent' (last reading more
+    than ``silent_after_days`` before the log's latest observation) or 'active'.
+    ``unlisted`` marks cities that report but have no dimension row yet.
+    """
+    t = Tables.of(spark, source)
+    per_city = (
+        t.read(RAW_READINGS)
+        .where(F.col("city_id").isNotNull())
+        .groupBy("city_id")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+        )
+    )
+    listed = t.read(CITIES).select("city_id", F.lit(True).alias("_listed"))
+    both = per_city.join(listed, "city_id", "full")
+    # The window runs over one row per city.
+    latest = F.max("last_dt").over(Window.partitionBy())
+    silent = F.timestamp_add("DAY", F.lit(silent_after_days), F.col("last_dt")) < latest
+    return both.select(
+        "city_id",
+        F.coalesce("readings", F.lit(0).cast("bigint")).alias("readings"),
+        "first_dt",
+        "last_dt",
+        F.when(F.col("last_dt").isNull(), "never_reported").when(silent, "silent").otherwise("active").alias("status"),
+        F.col("_listed").isNull().alias("unlisted"),
+    )
