@@ -144,3 +144,25 @@ def test_copies_count_once_and_odd_bodies_are_rejected(spark):
     (row,) = responses.ingest_raw(spark, t).collect()
     assert row.measurement_id == 1 and row.longitude == "9.19" and row.latitude == "8"
     assert row.temperature == 10.0 and row.weather_id == 800 and row.cod == "200"
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_observation_lag_matches_plain_python(spark, tables_dir, folder):
+    path = f"{tables_dir}/{folder}"
+    staged = pd.read_parquet(f"{path}/api_responses.parquet").drop_duplicates("response_id")
+    lags = {}
+    for r in staged.itertuples():
+        status = None if pd.isna(r.status_code) else int(r.status_code)
+        if expected_reason(status, r.body) is not None:
+            continue
+        p = json.loads(r.body)
+        observed = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=p["dt"])
+        lags.setdefault(p["id"], []).append(int((r.fetched_at.to_pydatetime() - observed).total_seconds()))
+    got = {r.city_id: r for r in responses.observation_lag(spark, path).collect()}
+    assert set(got) == set(lags)
+    for city, values in lags.items():
+        r = got[city]
+        assert r.responses == len(values)
+        assert r.max_lag_seconds == max(values)
+        assert abs(r.avg_lag_seconds - sum(values) / len(values)) < 1e-6
+        assert r.late_responses == sum(v > 3600 for v in values)
