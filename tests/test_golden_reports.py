@@ -100,3 +100,24 @@ def test_rankings_start_with_the_top_rows(spark, golden):
 def test_empty_period_gives_empty_reports(spark, golden):
     for name, fn in reports.REPORTS.items():
         assert fn(spark, golden, "2024-03-27 00:00:00", "2024-03-20 00:00:00").count() == 0, name
+
+
+def test_city_period_summary(spark, golden):
+    got = {r.city_id: tuple(r)[1:] for r in reports.city_period_summary(spark, golden).collect()}
+    assert got == {
+        1: ("Alba", 3, Decimal("9.00"), Decimal("17.50"), Decimal("4.50"), "Clouds", 2),
+        2: ("Borea", 2, Decimal("1.01"), Decimal("6.00"), Decimal("12.25"), "Clear", 1),
+        3: ("Cirra", 3, Decimal("20.00"), Decimal("25.00"), Decimal("6.00"), "Rain", 3),
+    }
+
+
+def test_period_report_rows_cover_all_reports(spark, golden):
+    feed = reports.period_report_rows(spark, golden).collect()
+    per_report = {}
+    for r in feed:
+        per_report[r.report] = per_report.get(r.report, 0) + 1
+    assert per_report == {
+        "distinct_conditions": 3, "condition_frequencies": 5, "top_condition_per_city": 3,
+        "top_condition_overall": 1, "avg_temperature_per_city": 3, "hottest_city": 1,
+        "widest_daily_variation": 1, "strongest_wind": 1,
+    }
