@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from meteolake.llm.staging import prefiltered, staged
 
 EDITS = 2
+_LETTERS = "etaoinsrhldu"  # whose counts tell most lines apart
 _SPACE = " \t\r\x0b\x0c"
 
 
@@ -70,7 +71,7 @@ def _probes() -> Column:
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 25) -> DataFrame:
-    """The lines that go: doc, line, exact, first_doc and first_line (the earliest equal or like line).
+    """The lines that go: doc, line, exact, first_doc and first_line (an earlier line that is equal or alike).
 
     Rows of one key count as one document; its lines of equal number go together.
     """
@@ -94,33 +95,65 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
         .select("rank", F.lit(True).alias("exact"), "first")
     )
 
-    def exploded(name: str, as_: str) -> DataFrame:
-        return distinct.select(F.explode(F.array(*names[name])).alias("segment"), F.col("digest.a").alias(as_))
-
-    pairs = staged(
-        exploded("probes", "longer").join(exploded("own", "shorter").hint("shuffle_hash"), "segment")
-        .where("longer != shorter").select("longer", "shorter").distinct(),
-        "line-pairs",
-    )
-    met = pairs.select(F.explode(F.array("longer", "shorter")).alias("a")).distinct()
-    bodies = staged(
-        prefiltered(lines.select(F.col("digest.a").alias("a"), "body", rank.alias("rank")), met, "a")
-        .join(met, "a", "left_semi").groupBy("a", "body").agg(F.min("rank").alias("rank")),
-        "line-bodies",
-    )
-    side = lambda name: bodies.select(*[F.col(c).alias(f"{name}_{c}") for c in bodies.columns])
-    alike = (
-        pairs.join(side("x"), F.col("longer") == F.col("x_a")).join(side("y"), F.col("shorter") == F.col("y_a"))
-        .where(F.levenshtein("x_body", "y_body", EDITS) >= 0)
-        .groupBy(F.greatest("x_rank", "y_rank").alias("rank"))
-        .agg(F.lit(False).alias("exact"), F.min(F.least("x_rank", "y_rank")).alias("first"))
-    )
+    alike = _alike(lines, distinct, names).select("rank", F.lit(False).alias("exact"), "first")
     return equal.union(alike).select(
         F.col("rank.doc").alias("doc"), F.col("rank.line").alias("line"), "exact",
         F.col("first.doc").alias("first_doc"), F.col("first.line").alias("first_line"),
     )
 
 
+def _alike(lines: DataFrame, distinct: DataFrame, names: dict[str, list[str]]) -> DataFrame:
+    """Different lines that are like an earlier one: rank and first, the rank of such a line.
+
+    Of many variants of one line, most are like the earliest or the most copied of
+    them.  So each line is first held against these two alone, where it shares a
+    segment; only lines that this doesn't settle are held against all earlier ones.
+    """
+    keys = distinct.select(
+        F.col("digest.a").alias("a"),
+        F.explode(F.array(
+            *[F.struct(F.col(c).alias("segment"), F.lit(name == "own").alias("own")) for name, cs in names.items() for c in cs]
+        )).alias("k"),
+    ).select("a", "k.segment", "k.own")
+    shared = keys.groupBy("segment").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low != high").select("segment")
+    shared = staged(shared, "shared-segments")
+    met = prefiltered(keys, shared, "segment").join(shared, "segment", "left_semi").distinct()
+    ranks = distinct.select(F.col("digest.a").alias("a"), F.col("first").alias("rank"), "n")
+    met = staged(met.join(ranks, "a"), "line-segments")
+
+    ids = met.select("a").distinct()
+    found = prefiltered(lines.select(F.col("digest.a").alias("a"), "body"), ids, "a").join(ids, "a", "left_semi")
+    letters = [(F.length("body") - F.length(F.replace(F.col("body"), F.lit(x)))).alias(f"n_{x}") for x in _LETTERS]
+    bodies = staged(found.distinct().select("a", "body", *letters), "line-bodies")
+    met = met.join(bodies.drop("body"), "a")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        later, earlier = (bodies.select(F.col("a").alias(side), F.col("body").alias(f"{side}_body")) for side in ("a", "b"))
+        return (
+            pairs.distinct().join(later, "a").join(earlier, "b")
+            .where(F.levenshtein("a_body", "b_body", EDITS) >= 0)
+            .groupBy("a", "rank").agg(F.min("first").alias("first"))
+        )
+
+    def against(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Pairs that share a segment and whose letters allow for so few edits; each edit changes two counts at most."""
+        other = earlier.select(*[F.col(c).alias(f"other_{c}") for c in earlier.columns])
+        apart = sum((F.abs(F.col(f"n_{x}") - F.col(f"other_n_{x}")) for x in _LETTERS), F.lit(0))
+        same = (F.col("segment") == F.col("other_segment")) & (F.col("own") != F.col("other_own"))
+        return later.join(other, same & (F.col("other_rank") < F.col("rank")) & (apart <= 2 * EDITS)).select(
+            "a", "rank", F.col("other_a").alias("b"), F.col("other_rank").alias("first")
+        )
+
+    line = F.struct(*[c for c in met.columns if c not in ("segment", "own")])
+    chosen = (
+        met.groupBy("segment", "own").agg(F.array(F.min_by(line, "rank"), F.max_by(line, "n")).alias("chosen"))
+        .select("segment", "own", F.explode("chosen").alias("c")).select("segment", "own", "c.*")
+    )
+    settled = staged(verified(against(met, chosen)), "settled-lines")
+    open_ = met.join(settled.select("a"), "a", "left_anti")
+    return settled.union(verified(against(open_, met)))
+
+
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 25) -> DataFrame:
     """The documents without the lines that go; those that lose all their words go too.
 

@@ -22,13 +22,13 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-_BUCKETS = 1 << 19
+_BUCKETS = 1 << 21
 
 
 def prefiltered(df: DataFrame, keys: DataFrame, key: str, other: str | None = None) -> DataFrame:
     """The rows of ``df`` whose ``key`` may be in column ``other`` (or ``key``) of ``keys``, to be joined next.
 
-    Keys are hashed to half a million buckets, and the buckets in use are broadcast:
+    Keys are hashed to two million buckets, and the buckets in use are broadcast:
     never more than that, whatever the size of ``keys``.  When few rows match, the
     join that follows shuffles little more than these.
     """
