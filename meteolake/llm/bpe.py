@@ -22,7 +22,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,14 +156,9 @@ class BytePairCodec:
     """Encodes and decodes whole texts with a rank table; made once in each Python worker."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._transducer = MergeTransducer(ranks)
-        self._find = regex.compile(pattern).findall
+        transducer = MergeTransducer(ranks)
         self._token = {rank: token for token, rank in ranks.items()}
-        self.encoder = UnitEncoder(self._encode_parts)
-
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        encode, find = self._transducer.encode, self._find
-        return [np.array([i for x in find(p) for i in encode(x.encode())], "<u4").tobytes() for p in parts]
+        self.encoder = UnitEncoder(lambda piece: transducer.encode(piece.encode()), pattern)
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self.encoder.ids(text), "<u4")

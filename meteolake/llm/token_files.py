@@ -19,11 +19,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteolake.llm.units import SPLIT_PATTERN, UnitEncoder
+from meteolake.llm.units import UnitEncoder
 
 # Byte lengths of the four tokens that a control byte describes.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
@@ -67,16 +66,8 @@ def _encoder(tokenizer_file: str) -> UnitEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_file)
     if tokenizer.normalizer is not None or type(tokenizer.pre_tokenizer).__name__ != "ByteLevel":
         raise ValueError("the tokenizer must split texts at byte level and not normalize them")
-    find, merge = regex.compile(SPLIT_PATTERN).findall, tokenizer.model.tokenize
-    letters = _byte_letters()
-
-    def encode(parts: list[str]) -> list[bytes]:
-        return [
-            np.array([t.id for x in find(p) for t in merge(x.encode().decode("latin-1").translate(letters))], "<u4").tobytes()
-            for p in parts
-        ]
-
-    return UnitEncoder(encode)
+    tokenize, letters = tokenizer.model.tokenize, _byte_letters()
+    return UnitEncoder(lambda piece: [t.id for t in tokenize(piece.encode().decode("latin-1").translate(letters))])
 
 
 def _byte_letters() -> dict[int, int]:

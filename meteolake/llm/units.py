@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable, Iterable, Sequence
+
+import regex
 
 # How byte-level BPE vocabularies of the GPT-2 kind split a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -19,18 +22,34 @@ class UnitEncoder:
 
     A byte-level BPE split pattern never joins a character to a space that
     follows it, so a text can be cut before such spaces and its parts encoded on
-    their own.  ``encode`` maps a list of parts to their ids, each as
-    little-endian unsigned 32-bit integers.  At most ``capacity`` parts are
-    remembered between texts.
+    their own.  ``merge`` gives the ids of one piece of the pattern.  At most
+    ``capacity`` parts, and a fifth as many pieces, are remembered between texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = 500_000):
-        self._encode = encode
+    def __init__(self, merge: Callable[[str], Sequence[int]], pattern: str = SPLIT_PATTERN, capacity: int = 600_000):
+        self._merge = merge
+        self._find = regex.compile(pattern).findall
         self._capacity = capacity
         self._spaced: dict[str, bytes] = {}  # keyed without the leading space
+        self._pieces: dict[str, bytes] = {}
         self._passed = 0  # parts encoded since it was full
 
+    def _encode(self, parts: Iterable[str]) -> list[bytes]:
+        pieces, out = self._pieces, []
+        for part in parts:
+            ids = b""
+            for piece in self._find(part):
+                known = pieces.get(piece)
+                if known is None:
+                    known = array("I", self._merge(piece)).tobytes()
+                    if len(pieces) < self._capacity // 5:
+                        pieces[piece] = known
+                ids += known
+            out.append(ids)
+        return out
+
     def ids(self, text: str) -> bytes:
+        """The ids of ``text`` as unsigned integers of 32 bits, in this machine's byte order."""
         if not text:
             return b""
         if _INSIDE_A_RUN.search(text):
@@ -45,6 +64,7 @@ class UnitEncoder:
             self._passed += len(new)
             if self._passed > 4 * self._capacity:  # the texts have changed: learn their units anew
                 known.clear()
+                self._pieces.clear()
                 self._passed = 0
             else:
                 for p in new:
