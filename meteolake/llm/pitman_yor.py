@@ -122,11 +122,17 @@ def seat(customers: np.ndarray, discount: float, new_mass: np.ndarray, rng: np.r
     return tables
 
 
-def predictive(counts: np.ndarray, discount: float = 0.75, strength: float = 1.0, sweeps: int = 12, burn_in: int = 4, seed: int = 1) -> np.ndarray:
+def discount_of(once: int, twice: int) -> float:
+    """The discount that suits counts of which so many are 1 and 2."""
+    return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+
+
+def predictive(counts: np.ndarray, strength: float = 1.0, sweeps: int = 12, burn_in: int = 4, seed: int = 1) -> np.ndarray:
     """The probability of each dish in each context, averaged over sampled seatings."""
     rng = np.random.default_rng(seed)
     context, dish = np.nonzero(counts)
     customers = counts[context, dish]
+    discount = discount_of(np.count_nonzero(customers == 1), np.count_nonzero(customers == 2))
     in_context, n_dishes = counts.sum(axis=1), counts.shape[1]
     tables = np.minimum(customers, 1)
     mean = np.zeros(counts.shape)
@@ -167,7 +173,7 @@ def scored(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "tex
     rare = counts if total else counts.limit(0)
     in_dishes = int(n_top[:DISHES].sum())
     once, twice = rare.agg(F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
-    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+    discount = discount_of(once, twice)
     rare_tables, rare_tokens = max(0, different - DISHES), total - in_dishes
     unseen = math.log10((1 + discount * rare_tables) / (1 + rare_tokens))
     base_all = math.log10(total + 0.5 * (different + 1))
