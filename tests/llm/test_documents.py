@@ -208,7 +208,7 @@ def test_quality_counts_and_verdicts(spark):
 
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     rng = random.Random(6)
-    tongues = [prose(k, 60).split() for k in (1, 2)]
+    tongues = [prose(k, 15).split() for k in (1, 2)]  # the word before tells which 15 of the 30 may follow
     texts = [(k, " ".join(rng.choices(tongues[k % 2], k=60))) for k in range(200)] + ODD
     docs = rows(spark, texts).selectExpr("*", "doc_id % 5 = 1 and doc_id > 9 as held")
     scores = pitman_yor.scored(docs, "held")
@@ -217,7 +217,7 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     held = [r for r in found if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.1 * sum(r.n_tokens for r in held)
     spread = {r.held_out: r.perplexity for r in pitman_yor.perplexity(scores).collect()}
-    assert spread[True] < 90
+    assert spread[True] < 20
     assert pitman_yor.scored(docs.limit(0), "held").count() == 0
 
 
