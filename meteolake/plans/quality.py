@@ -195,8 +195,7 @@ def city_reporting_status(spark: SparkSession, source, silent_after_days: int =
     )
     listed = t.read(CITIES).select("city_id", F.lit(True).alias("_listed"))
     both = per_city.join(listed, "city_id", "full")
-    # The window runs over one row per city.
-    latest = F.max("last_dt").over(Window.partitionBy())
+    latest = per_city.agg(F.max("last_dt")).scalar()
     silent = F.timestamp_add("DAY", F.lit(silent_after_days), F.col("last_dt")) < latest
     return both.select(
         "city_id",

@@ -81,6 +81,11 @@ _NUMBER_FIELDS = [
     "_p.main.temp_max", "_p.wind.speed",
 ]
 
+# Text fields, which ``from_json`` would fill from any other value; ``cod`` may be a number.
+_TEXT_FIELDS = [
+    "$.name", "$.base", "$.sys.country", "$.weather[0].main", "$.weather[0].description", "$.weather[0].icon",
+]
+
 RESPONSE_COLUMNS = ["response_id", "target_id", "city_query", "fetched_at", "status_code"]
 READING_FIELDS = [f.name for f in RAW_READINGS_SCHEMA.fields if f.name != "measurement_id"]
 
@@ -100,21 +105,36 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     rather than raw bodies, and filters on ``reason`` cannot be pushed below
     the merge, so each body is parsed once.
     """
-    parsed = responses.select(
+    # The parser stops after the first complete value, so what follows it shows
+    # only when the body stands inside an object of ours.
+    wrapped = responses.select(
+        *RESPONSE_COLUMNS, "body", F.expr("""try_parse_json(concat('{"b":', body, ',"end":1}'))""").alias("_w")
+    )
+    parsed = wrapped.select(
         *RESPONSE_COLUMNS,
         "body",
-        F.expr("try_parse_json(body)").alias("_v"),
+        F.expr("schema_of_variant(_w)").alias("_whole"),
+        F.expr("try_variant_get(_w, '$.b', 'variant')").alias("_v"),
         F.from_json("body", PAYLOAD_DDL, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_p"),
     )
     shape = F.expr("schema_of_variant(_v)")
     not_finite = reduce(lambda a, b: a | b, [F.isnan(c) | (F.abs(c) == float("inf")) for c in _NUMBER_FIELDS])
+    kinds = F.array(*[F.expr(f"schema_of_variant(try_variant_get(_v, '{path}', 'variant'))") for path in _TEXT_FIELDS])
+    not_text = F.exists(kinds, lambda kind: F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False)))
     first_condition = F.get(F.col("_p.weather"), 0)
     reason = (
         F.when(F.col("status_code").isNull(), "no_response")
         .when(F.col("status_code") != 200, "http_status")
         .when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$") | (shape == "OBJECT<>"), "empty_body")
-        .when(F.col("_v").isNull() | ~shape.startswith("OBJECT"), "malformed_json")
-        .when(F.col("_p._corrupt").isNotNull() | F.coalesce(not_finite, F.lit(False)), "mistyped_field")
+        .when(
+            F.col("_v").isNull() | ~shape.startswith("OBJECT")
+            | (F.col("_whole") != F.concat(F.lit("OBJECT<b: "), shape, F.lit(", end: BIGINT>"))),
+            "malformed_json",
+        )
+        .when(
+            F.col("_p._corrupt").isNotNull() | F.coalesce(not_finite, F.lit(False)) | F.coalesce(not_text, F.lit(False)),
+            "mistyped_field",
+        )
         .when(F.col("_p.id").isNull(), "missing_id")
         .when(F.col("_p.dt").isNull(), "missing_dt")
         .when(first_condition.isNull() | first_condition["id"].isNull(), "missing_condition")

@@ -51,10 +51,6 @@ def http_transport(timeout_seconds: float = 10.0) -> Transport:
     return send
 
 
-def _unconfigured(endpoint: str, params: dict) -> "tuple[int | None, str | None]":
-    return None, None
-
-
 def _fetch_partition(endpoint: str | None, key: str | None, transport: Transport):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -63,7 +59,7 @@ def _fetch_partition(endpoint: str | None, key: str | None, transport: Transport
                 params = {"q": query, "units": units or "metric"}
                 if key:
                     params["appid"] = key
-                status, body = transport(endpoint, params) if endpoint else (None, None)
+                status, body = transport(endpoint, params)
                 fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 out.append((target_id, query, fetched_at, status, body))
             yield pd.DataFrame(out, columns=["target_id", "city_query", "fetched_at", "status_code", "body"])
@@ -80,7 +76,9 @@ def fetch_responses(
 ) -> DataFrame:
     """One staged response per enabled target (no ``response_id`` yet)."""
     enabled = targets.where(F.col("enabled")).select("target_id", "city_query", "units")
-    send = transport or (http_transport() if endpoint else _unconfigured)
+    if not endpoint:
+        raise ValueError(f"no endpoint to poll: pass one or set {ENDPOINT_SETTING}")
+    send = transport or http_transport()
     fetched = enabled.repartition(partitions).mapInPandas(_fetch_partition(endpoint, key, send), _FETCHED)
     return stage(fetched)
 
@@ -96,9 +94,8 @@ def fetch_observations(
     """Polls every enabled target and appends the responses, unparsed, to ``api_responses``.
 
     ``endpoint`` and ``key`` default to the session settings
-    ``meteolake.weather.endpoint`` and ``meteolake.weather.key``; with no
-    endpoint no request is sent and every poll is stored as failed (NULL
-    status).  The key is sent with the request only and never stored.
+    ``meteolake.weather.endpoint`` and ``meteolake.weather.key``; without an
+    endpoint this raises an error, as nothing would be sent.  The key is sent with the request only and never stored.
     Returns the stored responses.
     """
     t = _target_tables(spark, source, target, "fetch")

@@ -51,10 +51,18 @@ def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: i
     return reader.parquet(path)
 
 
-def _source_path(t: Tables, name: str) -> str:
-    if t.base and has_data_files(t.spark, f"{t.base}/{name}.parquet"):
-        return f"{t.base}/{name}.parquet"
-    return t.path(name)
+def _source_paths(t: Tables, name: str) -> list[str]:
+    """Where the table's files are: in the base, in the layer above it, or both."""
+    paths = [f"{t.base}/{name}.parquet"] if t.base else []
+    paths += [t.path(name)]
+    return [p for p in paths if has_data_files(t.spark, p)]
+
+
+def _run_all(t: Tables, name: str, schema, files_per_batch: int | None, handler_of, checkpoint: str) -> None:
+    """Streams every part of a layered table; each keeps a checkpoint of its own."""
+    for path in _source_paths(t, name):
+        part = "layer" if path == t.path(name) and t.base else "base"
+        _run(read_table_stream(t.spark, path, schema, files_per_batch), handler_of(part), f"{checkpoint}/{part}")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -80,9 +88,12 @@ def _stream_partials(spark, source, table, schema, partials_of, purpose, files_p
     t = Tables.of(spark, source)
     work = fresh_scratch_folder(spark, purpose)
     folder = f"{work}/partials"
-    stream = read_table_stream(spark, _source_path(t, table), schema, files_per_batch)
-    write = _write_partials(folder)
-    _run(stream, lambda b, i: write(partials_of, b, i), f"{work}/checkpoint")
+
+    def handler_of(part: str):
+        write = _write_partials(f"{folder}/part={part}")
+        return lambda b, i: write(partials_of, b, i)
+
+    _run_all(t, table, schema, files_per_batch, handler_of, f"{work}/checkpoint")
     return folder
 
 
@@ -190,13 +201,12 @@ def stream_ingest_responses(spark: SparkSession, source, target: str | None = No
     again in any later batch adds nothing.
     """
     t = _writable(spark, source, target, "stream-ingest")
-    stream = read_table_stream(spark, _source_path(t, API_RESPONSES), API_RESPONSES_SCHEMA, files_per_batch)
     before = t.read(RAW_READINGS).agg(F.max("measurement_id")).first()[0] or 0
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         ingest(Tables(spark, root=t.root, base=t.base, frames={API_RESPONSES: batch}))
 
-    _run(stream, handler, f"{t.root}/_stream_checkpoints/ingest")
+    _run_all(t, API_RESPONSES, API_RESPONSES_SCHEMA, files_per_batch, lambda part: handler, f"{t.root}/_stream_checkpoints/ingest")
     appended = t.read(RAW_READINGS).where(F.col("measurement_id") > F.lit(before))
     return appended.select(
         "measurement_id", "city_id", "city_name", "weather_id", "weather_main",
@@ -210,13 +220,12 @@ def stream_load_measurement(spark: SparkSession, source, target: str | None = No
     Each micro-batch appends its new cities and conditions before its facts.
     """
     t = _writable(spark, source, target, "stream-load")
-    stream = read_table_stream(spark, _source_path(t, RAW_READINGS), RAW_READINGS_SCHEMA, files_per_batch)
     stored_before = t.read(MEASUREMENTS).select("measurement_id")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         load_star(t, batch)
 
     stored_ids = stored_before.checkpoint(eager=True)
-    _run(stream, handler, f"{t.root}/_stream_checkpoints/load")
+    _run_all(t, RAW_READINGS, RAW_READINGS_SCHEMA, files_per_batch, lambda part: handler, f"{t.root}/_stream_checkpoints/load")
     appended = t.read(MEASUREMENTS).join(stored_ids, "measurement_id", "left_anti")
     return appended.select("measurement_id", "city_id", "weather_id", "temperature", "dt")

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_READINGS = "raw_readings"
@@ -199,10 +201,13 @@ class Tables:
             if schema is None:
                 raise FileNotFoundError(f"table {name} not found")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None and len(paths) > 1:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        if len(paths) == 1:
+            return self.spark.read.parquet(paths[0])
+        # One by one, as the base and the layer may be laid out differently (by date or not).
+        parts = [self.spark.read.parquet(p) for p in paths]
+        if schema is not None:
+            parts = [p.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) for p in parts]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
