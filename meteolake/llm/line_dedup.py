@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meteolake.llm.staging import prefiltered, staged
 
 EDITS = 2
-_LETTERS = "etaoinsrhldu"  # whose counts tell most lines apart
+_LETTERS = "etaoinsrhlducmgbpwfv"  # whose counts tell most lines apart
 _SPACE = " \t\r\x0b\x0c"
 
 
@@ -136,11 +136,12 @@ def _alike(lines: DataFrame, distinct: DataFrame, names: dict[str, list[str]]) -
         )
 
     def against(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Pairs that share a segment and whose letters allow for so few edits; each edit changes two counts at most."""
+        """Pairs that share a segment and whose letters allow for so few edits: each adds one at most and takes one at most."""
         other = earlier.select(*[F.col(c).alias(f"other_{c}") for c in earlier.columns])
-        apart = sum((F.abs(F.col(f"n_{x}") - F.col(f"other_n_{x}")) for x in _LETTERS), F.lit(0))
+        apart = [F.col(f"n_{x}") - F.col(f"other_n_{x}") for x in _LETTERS]
+        added, taken = (sum((F.greatest(sign * x, F.lit(0)) for x in apart), F.lit(0)) for sign in (1, -1))
         same = (F.col("segment") == F.col("other_segment")) & (F.col("own") != F.col("other_own"))
-        return later.join(other, same & (F.col("other_rank") < F.col("rank")) & (apart <= 2 * EDITS)).select(
+        return later.join(other, same & (F.col("other_rank") < F.col("rank")) & (added <= EDITS) & (taken <= EDITS)).select(
             "a", "rank", F.col("other_a").alias("b"), F.col("other_rank").alias("first")
         )
 
