@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.units import SPLIT_PATTERN, UnitEncoder
 
+
 def read_ranks(text: str) -> dict[bytes, int]:
     """Token bytes and their ranks from the lines of a rank file."""
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, text.splitlines()) if token}
@@ -64,30 +65,44 @@ class MergeTransducer:
         return parts
 
     def _may_follow(self, left: int | None, right: int) -> bool:
-        found = self._follows.get((left, right))
-        if found is None:
-            if len(self._follows) > self._capacity:
-                self._follows.clear()
-            tokens = [self._bytes[x] for x in (left, right) if x is not None]
-            found = self._follows[left, right] = self._merged(b"".join(tokens)) == tokens
+        """Whether the merges leave these two tokens as they are; without a left one, whether they make the right one."""
+        if len(self._follows) > self._capacity:
+            self._follows.clear()
+        tokens = [self._bytes[x] for x in (left, right) if x is not None]
+        found = self._follows[left, right] = self._merged(b"".join(tokens)) == tokens
         return found
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        """Readings stand in order of their unfinished bytes, longest first, so equal sets of them are equal tuples."""
         last, readings = self._states[state]
-        after = []
+        more, ranks, begins, follows = bytes((byte,)), self._ranks, self._begins, self._follows
+        after, whole = [], ()
         for tail, begun in readings:
-            part = begun + bytes((byte,))
-            token = self._ranks.get(part)
-            if token is not None and self._may_follow(tail[-1] if tail else last, token):
-                after.append(((*tail, token), b""))
-            if part in self._begins:
+            part = begun + more
+            token = ranks.get(part)
+            if token is not None:
+                before = tail[-1] if tail else last
+                fits = follows.get((before, token))
+                if self._may_follow(before, token) if fits is None else fits:
+                    whole = (*tail, token)
+            if part in begins:
                 after.append((tail, part))
-        sure = 0
-        shortest = min(len(tail) for tail, _ in after)
-        while sure < shortest and len({tail[sure] for tail, _ in after}) == 1:
-            sure += 1
-        emitted = after[0][0][:sure]
-        reached = (emitted[-1] if emitted else last, tuple(sorted((tail[sure:], part) for tail, part in after)))
+        emitted: tuple[int, ...] = ()
+        if not after:
+            emitted, after = whole, [((), b"")]
+        else:
+            after.append((whole, b""))
+            sure = 0
+            # The longest unfinished token has the fewest before it: if that is none, nothing is sure.
+            while sure < len(after[0][0]) and all(tail[sure] == whole[sure] for tail, _ in after):
+                sure += 1
+            if sure:
+                emitted, after = whole[:sure], [(tail[sure:], part) for tail, part in after]
+        if after[0][0]:
+            last = None  # every reading has a token of its own to look back at
+        elif emitted:
+            last = emitted[-1]
+        reached = (last, tuple(after))
         number = self._numbers.get(reached)
         if number is None:
             number = self._numbers[reached] = len(self._states)
