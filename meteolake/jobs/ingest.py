@@ -28,6 +28,26 @@ from meteolake.tables import (
 )
 
 
+def _classified(t: Tables) -> DataFrame:
+    """Responses not handled before, parsed once, with the reasons of those that can't become readings."""
+    handled = t.read(INGESTED_RESPONSES).select("response_id").unionByName(
+        t.read(REJECTED_RESPONSES).select("response_id")
+    )
+    pending = t.read(API_RESPONSES).join(handled, "response_id", "left_anti")
+    return stage(classify_responses(pending))
+
+
+def _append_readings(t: Tables, classified: DataFrame) -> tuple[DataFrame, int]:
+    after = max(largest_id(t.read(RAW_READINGS)), largest_id(t.read(INGESTED_RESPONSES)))
+    numbered = number_readings(accepted_rows(classified), after)
+    append(t, INGESTED_RESPONSES, numbered.select(*[F.col(f.name).cast(f.dataType) for f in INGESTED_RESPONSES_SCHEMA.fields]))
+    unpublished = t.read(INGESTED_RESPONSES).join(
+        t.read(RAW_READINGS).select("measurement_id"), "measurement_id", "left_anti"
+    )
+    rows = stage(reading_columns(unpublished))
+    return rows, append(t, RAW_READINGS, rows)
+
+
 def ingest(t: Tables) -> dict[str, int]:
     """Ingests responses not handled before; returns readings appended and responses rejected.
 
@@ -41,23 +61,26 @@ def ingest(t: Tables) -> dict[str, int]:
     A response already in the ledger or among the rejects is never handled
     again, and step 3 also finishes a run that stopped after step 2.
     """
-    handled = t.read(INGESTED_RESPONSES).select("response_id").unionByName(
-        t.read(REJECTED_RESPONSES).select("response_id")
-    )
-    pending = t.read(API_RESPONSES).join(handled, "response_id", "left_anti")
-    classified = stage(classify_responses(pending))
-    counts = {REJECTED_RESPONSES: append(t, REJECTED_RESPONSES, stage(rejected_rows(classified)))}
+    classified = _classified(t)
+    counts = {REJECTED_RESPONSES: append(t, REJECTED_RESPONSES, rejected_rows(classified))}
+    counts[RAW_READINGS] = _append_readings(t, classified)[1]
+    return counts
 
-    after = max(largest_id(t.read(RAW_READINGS)), largest_id(t.read(INGESTED_RESPONSES)))
-    numbered = number_readings(accepted_rows(classified), after)
-    ledger_rows = numbered.select(*[F.col(f.name).cast(f.dataType) for f in INGESTED_RESPONSES_SCHEMA.fields])
-    append(t, INGESTED_RESPONSES, stage(ledger_rows))
 
-    unpublished = t.read(INGESTED_RESPONSES).join(
-        t.read(RAW_READINGS).select("measurement_id"), "measurement_id", "left_anti"
-    )
-    counts[RAW_READINGS] = append(t, RAW_READINGS, stage(reading_columns(unpublished)))
-    return counts
+def ingest_raw(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Ingests responses not handled before, rejects included, and returns the readings appended to the log."""
+    t = _target_tables(spark, source, target, "ingest-raw")
+    classified = _classified(t)
+    append(t, REJECTED_RESPONSES, rejected_rows(classified))
+    return _append_readings(t, classified)[0]
+
+
+def reject_responses(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Stores the responses that can't become readings, each with its reason, and returns those not stored before."""
+    t = _target_tables(spark, source, target, "reject-responses")
+    rows = rejected_rows(_classified(t))
+    append(t, REJECTED_RESPONSES, rows)
+    return rows
 
 
 def ingest_responses(spark: SparkSession, source, target: str | None = None) -> DataFrame:

@@ -28,30 +28,44 @@ class LoadRejected(RuntimeError):
         self.violations = violations
 
 
-def load_star(t: Tables, raw: DataFrame | None = None) -> dict[str, int]:
-    """Appends new cities, then new conditions, then new facts; returns rows appended per table.
+def append_cities(t: Tables, raw: DataFrame) -> tuple[DataFrame, int]:
+    """Appends the cities that the dimension lacks; returns these rows and their number."""
+    rows = stage(new_city_rows(raw, t.read(CITIES)))
+    return rows, append(t, CITIES, rows)
+
+
+def append_conditions(t: Tables, raw: DataFrame) -> tuple[DataFrame, int]:
+    """Appends the conditions that the dimension lacks; returns these rows and their number."""
+    rows = stage(new_condition_rows(raw, t.read(CONDITIONS)))
+    return rows, append(t, CONDITIONS, rows)
+
+
+def append_facts(t: Tables, raw: DataFrame) -> tuple[DataFrame, int]:
+    """Appends the readings that the fact table lacks; returns these rows and their number.
 
-    Each step reads the tables as the previous step left them.  Facts are
-    checked before anything of theirs is written: no NULL, repeated or
-    already stored ``measurement_id``, and every non-NULL city or condition id
-    must have a dimension row.  A re-run after a stop appends only what is
-    still missing.
+    They are checked before anything is written: no NULL or repeated
+    ``measurement_id``, and every non-NULL city or condition id must have a
+    dimension row.
     """
-    raw = raw if raw is not None else t.read(RAW_READINGS)
-    counts = {}
-    counts[CITIES] = append(t, CITIES, stage(new_city_rows(raw, t.read(CITIES))))
-    counts[CONDITIONS] = append(t, CONDITIONS, stage(new_condition_rows(raw, t.read(CONDITIONS))))
-    stored = t.read(MEASUREMENTS)
-    facts = stage(new_fact_rows(raw, stored))
-    keys = fact_key_violations(facts, stored)
+    facts = stage(new_fact_rows(raw, t.read(MEASUREMENTS)))
     refs = fact_reference_violations(facts, t.read(CITIES), t.read(CONDITIONS))
-    problems = keys.select("measurement_id", F.col("problem")).unionByName(
+    problems = fact_key_violations(facts).unionByName(
         refs.select("measurement_id", F.concat(F.lit("unknown_"), F.col("column_name")).alias("problem"))
     )
     if not problems.isEmpty():
         raise LoadRejected(stage(problems), "facts break key rules; nothing was appended")
-    counts[MEASUREMENTS] = append(t, MEASUREMENTS, facts)
-    return counts
+    return facts, append(t, MEASUREMENTS, facts)
+
+
+def load_star(t: Tables, raw: DataFrame | None = None) -> dict[str, int]:
+    """Appends new cities, then new conditions, then new facts; returns rows appended per table.
+
+    Each step reads the tables as the previous step left them.  A re-run after a
+    stop appends only what is still missing.
+    """
+    raw = raw if raw is not None else t.read(RAW_READINGS)
+    steps = {CITIES: append_cities, CONDITIONS: append_conditions, MEASUREMENTS: append_facts}
+    return {name: step(t, raw)[1] for name, step in steps.items()}
 
 
 def _target_tables(spark: SparkSession, source, target: str | None, purpose: str) -> Tables:
@@ -68,6 +82,30 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, rows_appended bigint")
 
 
+def load_city(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Appends the cities that the dimension lacks and returns them; ``target`` as in :func:`refresh_star_schema`."""
+    t = _target_tables(spark, source, target, "load-city")
+    return append_cities(t, t.read(RAW_READINGS))[0]
+
+
+def load_weather(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Appends the conditions that the dimension lacks and returns them."""
+    t = _target_tables(spark, source, target, "load-weather")
+    return append_conditions(t, t.read(RAW_READINGS))[0]
+
+
+def load_measurement(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Appends the readings that the fact table lacks and returns them.
+
+    Cities and conditions that they are the first to report are appended before them.
+    """
+    t = _target_tables(spark, source, target, "load-measurement")
+    raw = t.read(RAW_READINGS)
+    append_cities(t, raw)
+    append_conditions(t, raw)
+    return append_facts(t, raw)[0]
+
+
 def refresh_star_schema(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Loads cities, conditions and facts from the reading log; returns rows appended per table.
 

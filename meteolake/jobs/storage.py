@@ -46,6 +46,21 @@ def create_tables(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.createDataFrame(listing, "table_name string, position int, column_name string, data_type string")
 
 
+def register_views(spark: SparkSession, source) -> DataFrame:
+    """Makes the four tables available to SQL text under their own names, in this session.
+
+    Views show base and appended rows of layered tables together and replace earlier
+    ones.  Returns each view's name and its numbers of columns and rows.
+    """
+    t = Tables.of(spark, source)
+    listing = []
+    for name in STAR_TABLES:
+        t.read(name).createOrReplaceTempView(name)
+        view = spark.table(name)
+        listing.append((name, len(view.columns), view.count()))
+    return spark.createDataFrame(listing, "view_name string, column_count int, row_count bigint")
+
+
 def export_tables(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Snapshots the four tables to ``<target>/<table>`` CSV folders, replacing earlier ones.
 
@@ -70,9 +85,9 @@ PARTITIONED_MEASUREMENTS_SCHEMA = T.StructType(
 def partition_measurements(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Rewrites the fact table partitioned by the UTC date of ``dt``; returns the rewritten rows.
 
-    The new layout is written beside ``target`` and then renamed into place,
-    so readers see either the old layout or the complete new one.  An earlier
-    layout at ``target`` is renamed aside, not deleted.  Without a target the
+    The new layout is written beside ``target`` and then renamed into place; an
+    earlier one is renamed aside first, not deleted, and back again if the new one
+    can't take its place.  Between the two renames, readers find no table.  Without a target the
     layout is written to a new folder of the checkpoint directory.
     """
     t = Tables.of(spark, source)
@@ -85,10 +100,13 @@ def partition_measurements(spark: SparkSession, source, target: str | None = Non
     by_day.write.mode("errorifexists").partitionBy("dt_date").parquet(staging)
     dest_path, fs = hadoop_path(spark, dest)
     staged_path, _ = hadoop_path(spark, staging)
+    aside = None
     if fs.exists(dest_path):
         aside, _ = hadoop_path(spark, f"{dest}.replaced-{uuid.uuid4().hex[:12]}")
         if not fs.rename(dest_path, aside):
             raise RuntimeError(f"could not move the previous layout at {dest} aside")
     if not fs.rename(staged_path, dest_path):
+        if aside is not None:
+            fs.rename(aside, dest_path)
         raise RuntimeError(f"could not move the new layout into {dest}")
     return spark.read.schema(PARTITIONED_MEASUREMENTS_SCHEMA).parquet(dest)

@@ -15,9 +15,9 @@ from meteolake.tables import RAW_READINGS, Tables
 
 # Rank error of percentile_approx is 1/accuracy of the group's size.
 QUANTILE_ACCURACY = 10_000
-# log2 of the HLL sketch's bucket count: 2^12 buckets, about 1.6 % standard
+# log2 of the HLL sketch's bucket count: 2^14 buckets, about 0.8 % standard
 # error.  Below a few hundred distinct values the sketch keeps exact coupons.
-HLL_LG_K = 12
+HLL_LG_K = 14
 
 
 def approx_temperature_quantiles(spark: SparkSession, source, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -32,8 +32,11 @@ def first_labels(raw: DataFrame, key: str, labels: list[str]) -> DataFrame:
 
 
 def new_dimension_rows(raw: DataFrame, stored: DataFrame, key: str, labels: list[str]) -> DataFrame:
-    """Ids reported in ``raw`` that ``stored`` lacks, with their first-seen labels."""
-    return first_labels(raw, key, labels).join(stored.select(key), key, "left_anti")
+    """Ids reported in ``raw`` that ``stored`` lacks, with their first-seen labels.
+
+    Readings of known ids leave before the aggregate, which then has few rows to sort.
+    """
+    return first_labels(raw.join(stored.select(key), key, "left_anti"), key, labels)
 
 
 def new_city_rows(raw: DataFrame, cities: DataFrame) -> DataFrame:
@@ -67,11 +70,12 @@ def load_measurement(spark: SparkSession, source) -> DataFrame:
     return new_fact_rows(t.read(RAW_READINGS), t.read(MEASUREMENTS))
 
 
-def fact_key_violations(new_facts: DataFrame, stored: DataFrame) -> DataFrame:
+def fact_key_violations(new_facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Problems with the keys of facts about to be appended.
 
     ``problem`` is ``null_key``, ``repeated_key`` (twice in the batch) or
-    ``stored_key`` (already in the fact table).
+    ``stored_key`` (already in the fact table).  Facts that were just chosen for
+    not being stored need no ``stored``, which would be read whole.
     """
     ids = new_facts.select("measurement_id")
     nulls = ids.where(F.col("measurement_id").isNull()).select(
@@ -84,10 +88,13 @@ def fact_key_violations(new_facts: DataFrame, stored: DataFrame) -> DataFrame:
         .where(F.col("count") > 1)
         .select("measurement_id", F.lit("repeated_key").alias("problem"))
     )
+    found = nulls.unionByName(repeated)
+    if stored is None:
+        return found
     already = ids.join(stored.select("measurement_id"), "measurement_id", "left_semi").select(
         "measurement_id", F.lit("stored_key").alias("problem")
     )
-    return nulls.unionByName(repeated).unionByName(already)
+    return found.unionByName(already)
 
 
 def fact_reference_violations(new_facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:

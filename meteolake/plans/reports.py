@@ -257,7 +257,7 @@ def period_report_rows(spark: SparkSession, source, start=DEFAULT_START, end=DEF
     only its (small) result rows are unioned.
     """
     parts = [
-        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         for name, df in period_reports(spark, source, start, end).items()
     ]
     out = parts[0]

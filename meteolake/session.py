@@ -25,16 +25,10 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for k, v in REQUIRED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def apply_required_conf(spark: SparkSession) -> SparkSession:
-    """Sets the required settings on an existing session."""
-    for k, v in REQUIRED_CONF.items():
-        spark.conf.set(k, v)
-    return spark

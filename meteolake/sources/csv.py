@@ -4,6 +4,7 @@ Spark's CSV defaults cut timestamps to milliseconds, trim spaces and read
 empty strings back as NULL.  These options keep every value: microsecond
 timestamps, NULL written as ``\\N`` and distinct from the empty string
 (written as ``""``), spaces kept, and quoted fields that may span lines.
+Only a text that is itself ``\\N`` can't be told from NULL.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Options used for both writing and reading a snapshot.
+# Options for both writing and reading a snapshot.  ``emptyValue`` stays at its defaults,
+# which differ between the two so that an empty string comes back as one.
 CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "\\N",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -34,6 +35,4 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a snapshot written by :func:`write_snapshot` back with its schema."""
-    read_options = dict(CSV_OPTIONS)
-    read_options["emptyValue"] = ""
-    return spark.read.schema(schema).options(**read_options).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)

@@ -140,3 +140,20 @@ def test_partition_measurements(spark, base, workdir):
     assert "PartitionFilters: [isnotnull(dt_date" in plan
     again = storage.partition_measurements(spark, base, target)
     assert again.count() == facts.count()
+
+
+@pytest.mark.parametrize("load", [star.load_city, star.load_weather, star.load_measurement, ingest.ingest_raw, ingest.reject_responses])
+def test_each_load_appends_what_it_returns_and_only_once(spark, base, workdir, load):
+    plans = {**vars(responses), **vars(loads)}
+    expected = bag(plans[load.__name__](spark, base))
+    assert expected
+    assert bag(load(spark, base, target=workdir)) == expected
+    assert load(spark, base, target=workdir).count() == 0
+
+
+def test_views_show_appended_rows(spark, base, workdir):
+    star.load_city(spark, base, target=workdir)
+    t = Tables(spark, root=workdir, base=base)
+    listed = {r.view_name: (r.column_count, r.row_count) for r in storage.register_views(spark, t).collect()}
+    assert listed[CITIES] == (4, t.read(CITIES).count())
+    assert spark.sql("SELECT count(*) FROM cities").first()[0] == t.read(CITIES).count()
