@@ -1,25 +1,25 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Words follow the word before them.  Each frequent word has a restaurant of its own
-for what comes after it; all others share one.  Their common parent serves words
-whatever stands before.  Customers are the training tokens; a new table in a
-restaurant sends one customer to the parent.  Seating is sampled by Gibbs sweeps, and
-the predictive probabilities are averaged over the sweeps after the first few.
-
-The restaurants serve the ``DISHES`` most frequent words one by one and all rarer ones
-as one more dish.  Which rare word it is comes from a Pitman-Yor restaurant without
-parent, where all words that training never saw are one outcome together.  So the
-restaurants have at most ``CONTEXTS`` times ``DISHES`` counts, whatever the corpus,
-while the counts of words are kept for every word and joined to the texts.
+Words follow the word before them, and each word has a restaurant of its own for what
+comes after it.  Their common parent serves words whatever stands before; above it,
+every word that training has sits at one table, and all words that it never saw are
+one outcome together.  Customers are the training tokens; a new table in a restaurant
+sends one customer to the parent.  Seating is sampled in sweeps, and the table counts
+are averaged over the sweeps after the first few.
+
+The counts of word pairs are a table that grows with the corpus.  Words have numbers:
+the ``KNOWN`` most frequent ones their rank, all others a negative hash.  What belongs
+to a frequent word is broadcast and never gathers its rows in one task; what belongs to
+the others is joined.
 
 A null text counts as empty and has one token, its end.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,13 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.staging import staged
 
-CONTEXTS, DISHES = 512, 4096
-KNOWN = 1 << 17  # the most frequent words, whose counts every task holds
+KNOWN = 1 << 17  # the most frequent words, whose numbers every task holds
+START = KNOWN  # stands before the first word
+HOT = 1 << 20  # at most so many frequent pairs have their scores in every task
+STRENGTH, SWEEPS, BURN_IN = 1.0, 12, 4
 _END = b""
 _FLUSH_WORDS = 500_000
+_FLUSH_PAIRS = 1 << 20
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -59,48 +62,54 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Vocabulary:
-    """Numbers of the most frequent words; -1 stands for all others."""
+class WordNumbers(dict):
+    """The numbers of words: ranks of those it holds, negative hashes of all others."""
 
-    def __init__(self, words: list[bytes]):
-        self.number = {w: i for i, w in enumerate(words)}
+    def __missing__(self, word: bytes) -> int:
+        return -1 - (int.from_bytes(blake2b(word, digest_size=8).digest(), "little") >> 1)
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        get = self.number.get
-        return np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+    def pairs(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The number before each token, and its own."""
+        words = words_of(text)
+        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.concatenate([[START], found[:-1]]), found
 
-    @staticmethod
-    def cells(numbers: np.ndarray) -> np.ndarray:
-        """The place of each token in the restaurants' table, row by context, column by dish."""
-        dish = np.where((numbers < 0) | (numbers >= DISHES), DISHES, numbers)
-        before = np.concatenate([[-1], numbers[:-1]])
-        context = np.where((before < 0) | (before >= CONTEXTS - 2), CONTEXTS - 2, before)
-        context[0] = CONTEXTS - 1  # nothing stands before the first
-        return context * (DISHES + 1) + dish
 
+def pair_counts(docs: DataFrame, numbers) -> DataFrame:
+    """Each pair of neighbours in the columns _text and _held: before, word, and n, how often training has it.
 
-def _cell_counts(docs: DataFrame, text: str, vocabulary: Vocabulary) -> np.ndarray:
-    """Training tokens by context and dish."""
-    size = CONTEXTS * (DISHES + 1)
+    ``numbers`` is a broadcast of ``WordNumbers``.  Pairs of held-out texts alone are there with n = 0.
+    """
+
+    def rows(held: list[tuple]) -> pa.RecordBatch:
+        before, word, n = (np.concatenate(c) for c in zip(*held, strict=True))
+        order = np.lexsort((word, before))
+        before, word, n = before[order], word[order], n[order]
+        starts = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
+        columns = [before[starts], word[starts], np.add.reduceat(n, starts)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["before", "word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held, waiting = np.zeros(size, np.int64), [], 0
+        held, waiting = [], 0
         for batch in batches:
-            for value in batch.column(0):
-                held.append(vocabulary.cells(vocabulary.numbers(words_of(value.as_py()))))
-                waiting += len(held[-1])
-                if waiting > size:
-                    total += np.bincount(np.concatenate(held), minlength=size)
+            for text, held_out in zip(*batch.columns, strict=True):
+                before, word = numbers.value.pairs(text.as_py())
+                held.append((before, word, np.full(len(word), held_out.as_py() is False, np.int64)))
+                waiting += len(word)
+                if waiting > _FLUSH_PAIRS:
+                    yield rows(held)
                     held, waiting = [], 0
         if held:
-            total += np.bincount(np.concatenate(held), minlength=size)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "n"])
+            yield rows(held)
+
+    found = docs.select("_text", "_held").mapInArrow(count, "before long, word long, n long")
+    return found.groupBy("before", "word").agg(F.sum("n").alias("n"))
+
 
-    found = docs.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(size, np.int64)
-    out[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(CONTEXTS, DISHES + 1)
+def _with_values(df: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Joins what belongs to each word, for the frequent ones by broadcast."""
+    frequent = df.where(F.col(key) >= 0).join(F.broadcast(values.where(F.col(key) >= 0)), key)
+    return frequent.union(df.where(F.col(key) < 0).join(values.where(F.col(key) < 0), key))
 
 
 def seat(customers: np.ndarray, discount: float, new_mass: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -127,27 +136,99 @@ def discount_of(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def predictive(counts: np.ndarray, strength: float = 1.0, sweeps: int = 12, burn_in: int = 4, seed: int = 1) -> np.ndarray:
-    """The probability of each dish in each context, averaged over sampled seatings."""
-    rng = np.random.default_rng(seed)
-    context, dish = np.nonzero(counts)
-    customers = counts[context, dish]
-    discount = discount_of(np.count_nonzero(customers == 1), np.count_nonzero(customers == 2))
-    in_context, n_dishes = counts.sum(axis=1), counts.shape[1]
-    tables = np.minimum(customers, 1)
-    mean = np.zeros(counts.shape)
-    for sweep in range(sweeps):
-        # The parent's customers are the tables of all contexts; its own new tables serve any dish alike.
-        sent = np.bincount(dish, tables, n_dishes).astype(np.int64)
-        own = seat(sent, discount, np.full(n_dishes, (strength + discount * np.count_nonzero(sent)) / n_dishes), rng)
-        parent = (sent - discount * own + (strength + discount * own.sum()) / n_dishes) / (strength + sent.sum())
-        open_ = np.bincount(context, tables, len(counts))
-        tables = seat(customers, discount, ((strength + discount * open_)[context]) * parent[dish], rng)
-        if sweep >= burn_in:
-            open_ = np.bincount(context, tables, len(counts))
-            mean += ((strength + discount * open_) / (strength + in_context))[:, None] * parent
-            mean[context, dish] += (customers - discount * tables) / (strength + in_context[context])
-    return mean / (sweeps - burn_in)
+def seated(pairs: DataFrame, discount: float, above: float, seed: int = 1) -> DataFrame:
+    """The pairs with ``tables``, the mean number of tables at which their customers sit.
+
+    ``discount`` holds in the restaurants, ``above`` in their parent.  One customer has
+    one table, so only pairs that training has more than once are sampled.
+    """
+    single = pairs.where("n = 1")
+    alone = single.count()
+    state = pairs.where("n > 1").withColumns({"tables": F.lit(1).cast("long"), "kept": F.lit(0).cast("long")})
+    for key in ("before", "word"):
+        known = state.select(key).distinct().join(single.groupBy(key).agg(F.count(F.lit(1)).alias("n1")), key, "left")
+        state = _with_values(state, known.select(key, F.coalesce("n1", F.lit(0)).alias(f"{key}_single")), key)
+    columns = ["before", "word", "n", "tables", "kept", "before_single", "word_single"]
+    state = staged(state.select(*columns), "seating")
+
+    def sweep(number: int, state: DataFrame) -> DataFrame:
+        def rows(held: list[pa.RecordBatch], rng: np.random.Generator) -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(held).combine_chunks()
+            tables = seat(table["n"].to_numpy(), discount, table["new"].to_numpy(), rng)
+            kept = table["kept"].to_numpy() + (tables if number >= BURN_IN else 0)
+            table = table.set_column(3, "tables", pa.array(tables)).set_column(4, "kept", pa.array(kept))
+            yield from table.select(columns).to_batches()
+
+        def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, waiting, rng = [], 0, None
+            for batch in batches:
+                if rng is None and batch.num_rows:
+                    first = [batch.column(i)[0].as_py() & 0xFFFFFFFF for i in (0, 1)]
+                    rng = np.random.default_rng([seed, number, *first])
+                held.append(batch)
+                waiting += batch.num_rows
+                if waiting > _FLUSH_PAIRS // 4:
+                    yield from rows(held, rng)
+                    held, waiting = [], 0
+            if waiting:
+                yield from rows(held, rng)
+
+        total = alone + (state.agg(F.sum("tables")).first()[0] or 0)
+        opened, sent = (
+            state.groupBy(key).agg((F.sum("tables") + F.first(f"{key}_single")).alias(name))
+            for key, name in (("before", "open"), ("word", "sent"))
+        )
+        state = _with_values(_with_values(state, opened, "before"), sent, "word")
+        new = (STRENGTH + discount * F.col("open")) * (F.col("sent") - above) / (STRENGTH + total)
+        return state.select(*columns, new.alias("new")).mapInArrow(reseat, ", ".join(f"{c} long" for c in columns))
+
+    for number in range(SWEEPS):
+        state = staged(sweep(number, state), "seating")
+    mean = state.select("before", "word", "n", (F.col("kept") / (SWEEPS - BURN_IN)).alias("tables"))
+    return pairs.where("n < 2").select("before", "word", "n", F.col("n").cast("double").alias("tables")).union(mean)
+
+
+def pair_scores(pairs: DataFrame) -> DataFrame:
+    """Log10 probabilities of each pair's word: before, word, n, known, base (by word counts) and model (after the word before)."""
+    once, twice = (F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))
+    discount = discount_of(*pairs.agg(once, twice).first())
+    after = pairs.where("n > 0").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    above = discount_of(*after.agg(once, twice).first())
+    pairs = staged(seated(pairs, discount, above), "seated-pairs")
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("customers"), F.sum("tables").alias("open"))
+    words = staged(pairs.groupBy("word").agg(F.sum("n").alias("n_word"), F.sum("tables").alias("sent")), "words")
+    total, sent, different = words.agg(
+        F.coalesce(F.sum("n_word"), F.lit(0)), F.coalesce(F.sum("sent"), F.lit(0.0)), F.count(F.when(F.col("n_word") > 0, 1))
+    ).first()
+    parent = F.when(F.col("n_word") > 0, F.col("sent") - above).otherwise(STRENGTH + above * different) / (STRENGTH + sent)
+    words = words.select(
+        "word", parent.alias("parent"), (F.col("n_word") > 0).alias("known"),
+        F.log10((F.col("n_word") + 0.5) / (total + 0.5 * (different + 1))).cast("float").alias("base"),
+    )
+    own = F.col("n") - discount * F.col("tables")
+    model = (own + (STRENGTH + discount * F.col("open")) * F.col("parent")) / (STRENGTH + F.col("customers"))
+    return _with_values(_with_values(pairs, contexts, "before"), words, "word").select(
+        "before", "word", "n", "known", "base", F.log10(model).cast("float").alias("model")
+    )
+
+
+def _hot_pairs(scores: DataFrame) -> tuple[np.ndarray, ...]:
+    """The most frequent pairs of frequent words, at most ``HOT``: sorted keys, known, base and model."""
+    frequent = scores.where("before >= 0 and word >= 0 and n > 0")
+    step = F.floor(4 * F.log2("n"))
+    least, many = 1 << 10, 0
+    for size, count in sorted(frequent.groupBy(step).count().collect(), reverse=True):
+        many += count
+        if many > HOT:
+            break
+        least = size
+    hot = frequent.where(step >= least).select(_key(F.col("before"), F.col("word")).alias("key"), "known", "base", "model").toArrow()
+    order = np.argsort(hot["key"].to_numpy())
+    return tuple(hot[c].to_numpy()[order] for c in hot.column_names)
+
+
+def _key(before, word):
+    return before * (2 * KNOWN) + word
 
 
 def scored(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -160,59 +241,46 @@ def scored(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "tex
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key), F.col(text).alias("_text"), F.col(held_out).alias("_held"))
-    train = docs.where(~F.col("_held"))
-    counts = staged(word_counts(train, "_text"), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
-    names, n_top = [bytes(r["word"]) for r in top], np.array([r["n"] for r in top] or [0], np.int64)
-    vocabulary = Vocabulary(names)
-    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    with np.errstate(divide="ignore"):
-        cells = np.log10(predictive(_cell_counts(train, "_text", vocabulary))).astype(np.float32).reshape(-1)
-
-    # Words beyond the dishes: their own restaurant, where each sits at one table.
-    rare = counts if total else counts.limit(0)
-    in_dishes = int(n_top[:DISHES].sum())
-    once, twice = rare.agg(F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
-    discount = discount_of(once, twice)
-    rare_tables, rare_tokens = max(0, different - DISHES), total - in_dishes
-    unseen = math.log10((1 + discount * rare_tables) / (1 + rare_tokens))
-    base_all = math.log10(total + 0.5 * (different + 1))
-    of_top = np.append(np.log10(n_top + 0.5) - base_all, 0.0)
-    rare_top = np.log10(np.maximum(n_top - discount, 1e-300)) - math.log10(1 + rare_tokens)
-    rare_top[:DISHES] = 0
-    rare_top = np.append(rare_top, 0.0)
-    sent = spark.sparkContext.broadcast((vocabulary, cells, of_top, rare_top))
+    top = word_counts(docs.where(~F.col("_held")), "_text").orderBy(F.desc("n"), "word").limit(KNOWN).collect()
+    numbers = spark.sparkContext.broadcast(WordNumbers((bytes(r["word"]), i) for i, r in enumerate(top)))
+    pairs = staged(pair_counts(docs, numbers), "word-pairs")
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    scores = staged(pair_scores(pairs), "pair-scores")
+    sent = spark.sparkContext.broadcast(_hot_pairs(scores))
 
     key_type = docs.schema[key].dataType.simpleString()
-    names_ = ["key", "held_out", "n_tokens", "known", "base", "model", "rest"]
+    names = ["key", "held_out", "n_tokens", "known", "base", "model", "before", "word"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, cells, of_top, rare_top = sent.value
+        keys, *values = sent.value
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part, rows = batch.slice(start, 1000), []
                 for value in part.column(1):
-                    words = words_of(value.as_py())
-                    numbers = vocabulary.numbers(words)
-                    rest = [words[i] for i in np.flatnonzero(numbers < 0)]
-                    model = cells[vocabulary.cells(numbers)].sum(dtype=np.float64) + rare_top[numbers].sum()
-                    rows.append((len(words), len(words) - len(rest), float(of_top[numbers].sum()), float(model), rest))
-                types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
+                    before, word = numbers.value.pairs(value.as_py())
+                    wanted = np.where((before >= 0) & (word >= 0), _key(np.maximum(before, 0), word), -1)
+                    at = np.searchsorted(keys, wanted)
+                    at[at == len(keys)] = 0
+                    hit = keys[at] == wanted if len(keys) else np.zeros(len(at), bool)
+                    sums = [float(v[at[hit]].sum(dtype=np.float64)) for v in values]
+                    rows.append((len(word), int(sums[0]), *sums[1:], before[~hit], word[~hit]))
+                types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *columns], names_)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *columns], names)
 
-    schema = f"key {key_type}, held_out boolean, n_tokens long, known long, base double, model double, rest array<binary>"
+    schema = (
+        f"key {key_type}, held_out boolean, n_tokens long, known long, base double, model double, "
+        "before array<long>, word array<long>"
+    )
     local = staged(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
-    n = F.coalesce("n", F.lit(0))
     joined = (
-        local.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row")
+        local.select("row", F.inline(F.arrays_zip("before", "word"))).join(scores, ["before", "word"]).groupBy("row")
         .agg(
-            F.count("n").alias("more_known"),
-            F.sum(F.log10(n + 0.5) - base_all).alias("more_base"),
-            F.sum(F.when(n > 0, F.log10(n - discount) - math.log10(1 + rare_tokens)).otherwise(unseen)).alias("more_model"),
+            F.count(F.when(F.col("known"), 1)).alias("more_known"),
+            F.sum("base").alias("more_base"), F.sum("model").alias("more_model"),
         )
     )
-    return local.join(joined, "row", "left").select(
+    return local.select("row", "key", "held_out", "n_tokens", "known", "base", "model").join(joined, "row", "left").select(
         F.col("key").alias(key), "held_out", "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),

@@ -221,8 +221,20 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert pitman_yor.scored(docs.limit(0), "held").count() == 0
 
 
-def test_predictive_probabilities_add_up_to_one():
+def test_predictive_probabilities_add_up_to_one(spark):
     import numpy as np
 
     counts = np.random.default_rng(2).poisson(0.4, (12, 30)) * 3
-    assert np.allclose(pitman_yor.predictive(counts).sum(axis=1), 1)
+    counts = np.hstack([counts[:, counts.any(axis=0)], np.zeros((12, 1), int)])  # the last word stands for all that training never saw
+    pairs = [(c, w - 15, int(n)) for c, row in enumerate(counts) for w, n in enumerate(row)]
+    found = pitman_yor.pair_scores(spark.createDataFrame(pairs, "before long, word long, n long")).collect()
+    assert len(found) == len(pairs)
+    assert np.allclose([sum(10**r.model for r in found if r.before == c) for c in range(12)], 1)
+
+
+def test_language_model_learns_what_follows_each_of_many_words(spark):
+    rng = random.Random(9)
+    pairs = [f"left{k} right{k}" for k in range(3000)]  # 6,000 words, half of them told by the one before
+    docs = rows(spark, [(k, " ".join(rng.sample(pairs, 300))) for k in range(100)]).selectExpr("*", "doc_id % 10 = 0 as held")
+    spread = {r.held_out: r.perplexity for r in pitman_yor.perplexity(pitman_yor.scored(docs, "held")).collect()}
+    assert spread[True] < 150
