@@ -9,7 +9,7 @@ meet in one group, where the similarity is computed from the whole sets.
 Groups of over ``BLOCK`` classes are cut into blocks, and each pair of blocks is a
 task of its own: nothing is capped, and no task grows with a group.  Pairs are
 counted where they are found and never leave a task; what does is, for each class,
-its number of links and one link on the way to the rest of its near-duplicate group.
+its number of links and the smallest class that the task's links connect it to.
 
 A text of one to four words has one n-gram, all its words.  Texts without words
 (null and empty ones among them) are like no other text and form no class with each
@@ -135,6 +135,18 @@ def shared_ngrams(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return out
 
 
+def _smallest_connected(left: np.ndarray, right: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of a matrix of links, the smallest document that they connect it to."""
+    docs, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+    rows, columns = numbers[: len(left)], numbers[len(left) :]
+    while True:
+        to_rows = np.minimum(rows, np.where(links, columns, len(docs)).min(axis=1))
+        to_columns = np.minimum(columns, np.where(links, to_rows[:, None], len(docs)).min(axis=0))
+        if (to_rows == rows).all() and (to_columns == columns).all():
+            return docs[rows], docs[columns]
+        rows, columns = to_rows, to_columns
+
+
 def _links_in(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """The links that one pair of blocks accounts for, added up by class."""
     left, right = (group[group["side"].isin(sides)] for sides in ((0, 2), (1, 2)))
@@ -152,10 +164,9 @@ def _links_in(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     for k in range(here):
         alike &= (groups[0][:, None, k] != groups[1][None, :, k]) | (groups[0][:, None, k] == 0)
     found = []
-    for mine, other, links in ((*docs, alike), (*docs[::-1], alike.T)):
+    for mine, near, links in zip(docs, _smallest_connected(*docs, alike), (alike, alike.T), strict=True):
         some = links.any(axis=1)
-        near = [other[row].min() for row in links[some]]
-        found.append(pd.DataFrame({"doc": mine[some], "links": links[some].sum(axis=1), "near": near}))
+        found.append(pd.DataFrame({"doc": mine[some], "links": links[some].sum(axis=1), "near": near[some]}))
         if group["side"].iloc[0] == 2:
             break  # a block with itself: both directions are in the one matrix
     return pd.concat(found)

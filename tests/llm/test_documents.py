@@ -107,6 +107,17 @@ def test_a_large_group_of_near_copies_is_split_and_counted_whole(spark, monkeypa
     assert found == {k: links[k] for k in sets}
 
 
+def test_chains_of_near_copies_stay_one_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "choose_bands", lambda *_: (64, 1))  # most chains meet whole in the first band
+    texts = []
+    for chain in range(12):
+        words = prose(60 + chain, 130).split()
+        # Only neighbours in the order 1, 3, 4, 2 are alike.
+        texts += [(10 * chain + k, " ".join(words[8 * at : 8 * at + 100])) for at, k in enumerate((1, 3, 4, 2))]
+    found = {r.doc: (r.group_id, r.n_links) for r in jaccard.near_duplicates(rows(spark, texts)).collect()}
+    assert found == {k: (k // 10 * 10 + 1, 1 if k % 10 < 3 else 2) for k, _ in texts}
+
+
 def test_bands_reach_the_recall():
     bands, in_band = jaccard.choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**in_band) ** bands >= 0.999 and bands * in_band <= 128
