@@ -8,8 +8,9 @@ are looked up, and what meets is verified by a banded edit distance.
 
 Of lines that are alike, the one in the first document, and there the first one,
 stays: a line goes if an earlier one is equal or alike.  Lines under ``min_chars``
-characters are too short to tell and always stay, as do null texts.  White space at
-a line's ends doesn't count.  Everything runs as DataFrame operations.
+characters are too short to tell variants from other lines: they only go if an earlier
+one is equal, and stay if they have no letter or digit.  Null texts stay.  White space
+at a line's ends doesn't count.  Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ _SPACE = " \t\r\x0b\x0c"
 
 
 def lines_of(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 25) -> DataFrame:
-    """Each line of enough characters: doc, line (from 0), body (trimmed), chars, digest."""
+    """Each line of enough characters or with a letter or digit: doc, line (from 0), body (trimmed), chars, digest."""
     line = F.posexplode(F.split(F.col(text), "\n")).alias("line", "body")
     return (
         docs.select(F.col(key).alias("doc"), line)
         .withColumn("body", F.btrim("body", F.lit(_SPACE)))
         .withColumn("chars", F.length("body"))
-        .where(F.col("chars") >= min_chars)
+        .where((F.col("chars") >= min_chars) | F.col("body").rlike(r"[\p{L}\p{N}]"))
         # Two hashes, as equal digests must mean equal lines among many billions.
         .withColumn("digest", F.struct(F.xxhash64("body").alias("a"), F.xxhash64(F.lit(1), "body").alias("b")))
     )
@@ -77,7 +78,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     """
     lines = lines_of(docs, key, text, min_chars)
     rank = F.struct("doc", "line")
-    hashed = lines.select("digest", rank.alias("rank"), _own_segments().alias("own"), _probes().alias("probes"))
+    # Short lines have no segments, so only equal ones meet.
+    own, probes = (F.when(F.col("chars") >= min_chars, keys) for keys in (_own_segments(), _probes()))
+    hashed = lines.select("digest", rank.alias("rank"), own.alias("own"), probes.alias("probes"))
     # One row for each different line.  Plain columns, not arrays, let equal lines meet in a hash aggregate.
     names = {name: [f"{name}{i}" for i in range(n)] for name, n in (("own", 3), ("probes", 12))}
     columns = [F.get(name, i).alias(c) for name, cs in names.items() for i, c in enumerate(cs)]
@@ -114,7 +117,7 @@ def _alike(lines: DataFrame, distinct: DataFrame, names: dict[str, list[str]]) -
         F.explode(F.array(
             *[F.struct(F.col(c).alias("segment"), F.lit(name == "own").alias("own")) for name, cs in names.items() for c in cs]
         )).alias("k"),
-    ).select("a", "k.segment", "k.own")
+    ).select("a", "k.segment", "k.own").where("segment IS NOT NULL")
     shared = keys.groupBy("segment").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low != high").select("segment")
     shared = staged(shared, "shared-segments")
     met = prefiltered(keys, shared, "segment").join(shared, "segment", "left_semi").distinct()

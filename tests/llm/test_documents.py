@@ -144,8 +144,12 @@ def test_line_dedup_matches_brute_force(spark):
                 line[rng.randrange(len(line))] = rng.choice(["", "x", "yz"])
             lines.append("".join(line))
         docs.append((key, "\n".join([*lines, "short"])))
-    all_lines = [(k, i, s) for k, t in docs for i, s in enumerate(t.split("\n")) if len(s) >= 25]
-    expected = {(k, i) for n, (k, i, s) in enumerate(all_lines) if any(edits(s, e) <= 2 for _, _, e in all_lines[:n])}
+    all_lines = [(k, i, s) for k, t in docs for i, s in enumerate(t.split("\n"))]
+
+    def alike(a, b):
+        return a == b or min(len(a), len(b)) >= 25 and edits(a, b) <= 2
+
+    expected = {(k, i) for n, (k, i, s) in enumerate(all_lines) if any(alike(s, e) for _, _, e in all_lines[:n])}
     # Equal lines share their fate: a copy goes with the earlier ones.
     found = {(r.doc, r.line) for r in line_dedup.repeated_lines(rows(spark, docs)).collect()}
     assert found == expected
@@ -153,9 +157,11 @@ def test_line_dedup_matches_brute_force(spark):
 
 def test_documents_without_their_repeated_lines(spark):
     line = prose(1, 12)
-    docs = rows(spark, [*ODD[:-1], (30, f"{line}\nown words"), (31, f"  {line}\n\nother"), (32, line)])
+    docs = rows(spark, [*ODD[:-1], (30, f"{line}\nown words"), (31, f"  {line}\n\nother"), (32, line), (33, "***\nAll rights\nmine"), (34, "***\nAll rights\nyours")])
     kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert kept == {**dict(ODD), 30: f"{line}\nown words", 31: "\nother"}
+    short = {33: "***\nAll rights\nmine", 34: "***\nyours"}
+    once = {k: t for k, t in ODD if k != 7}  # all of 7 is in 4
+    assert kept == {**once, 30: f"{line}\nown words", 31: "\nother", **short}
     assert line_dedup.without_repeated_lines(rows(spark, [])).count() == 0
 
 
