@@ -14,7 +14,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import bpe, decontamination, html_text, jaccard, line_dedup, passages, pitman_yor, quality, url_rules
+from meteolake.llm import (
+    bpe, decontamination, html_text, hyperminhash, jaccard, line_dedup, passages, pitman_yor, quality, url_rules,
+)
 from meteolake.llm import token_files as files
 from meteolake.llm.staging import read_table
 from meteolake.tables import fresh_scratch_folder
@@ -104,3 +106,8 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.judged(read_table(spark, source, "documents"))
     return judged.select("doc_id", *[F.col(f"counts.{c}") for c in counts], "base_failed", "kept", "p_good")
+
+
+def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the first of it."""
+    return hyperminhash.near_copies(read_table(spark, source, "documents"))
