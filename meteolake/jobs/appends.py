@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.functions.clock import utc_date
-from meteolake.tables import Tables, scratch_root
+from meteolake.tables import Tables, has_data_files, scratch_root
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -24,18 +24,21 @@ def stage(df: DataFrame) -> DataFrame:
 def append(t: Tables, name: str, rows: DataFrame) -> int:
     """Appends already-staged rows to table ``name`` under ``t.root``; returns the row count.
 
-    A fact table stored by date (with a ``dt_date`` column) keeps that layout.
+    A folder that is laid out by date (with a ``dt_date`` column) keeps that layout.  What
+    counts is the folder written to: the merged rows of a layered table don't show it.
     """
     n = rows.count()
     if n == 0:
         return 0
     writer_rows = rows
     partition = None
-    if t.exists(name) and "dt_date" in t.read(name).columns and "dt_date" not in rows.columns:
+    folder = t.path(name)
+    stored = t.spark.read.parquet(folder).columns if has_data_files(t.spark, folder) else []
+    if "dt_date" in stored and "dt_date" not in rows.columns:
         writer_rows = rows.withColumn("dt_date", utc_date(F.col("dt")))
         partition = "dt_date"
     writer = writer_rows.write.mode("append")
     if partition:
         writer = writer.partitionBy(partition)
-    writer.parquet(t.path(name))
+    writer.parquet(folder)
     return n

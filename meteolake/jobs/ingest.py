@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.jobs.appends import append, stage
-from meteolake.jobs.star import _target_tables, counts_frame, load_star
+from meteolake.jobs.marks import Unread, leave_mark, unread
+from meteolake.jobs.star import counts_frame, load_star
 from meteolake.plans.responses import (
     accepted_rows,
     classify_responses,
@@ -25,27 +26,30 @@ from meteolake.tables import (
     RAW_READINGS,
     REJECTED_RESPONSES,
     Tables,
+    target_tables,
 )
 
 
-def _classified(t: Tables) -> DataFrame:
+def _classified(t: Tables) -> tuple[DataFrame, Unread]:
     """Responses not handled before, parsed once, with the reasons of those that can't become readings."""
+    new = unread(t, API_RESPONSES, "response_id", "ingest")
     handled = t.read(INGESTED_RESPONSES).select("response_id").unionByName(
         t.read(REJECTED_RESPONSES).select("response_id")
     )
-    pending = t.read(API_RESPONSES).join(handled, "response_id", "left_anti")
-    return stage(classify_responses(pending))
+    pending = new.rows.join(new.beyond(handled, "response_id"), "response_id", "left_anti")
+    return stage(classify_responses(pending)), new
 
 
 def _append_readings(t: Tables, classified: DataFrame) -> tuple[DataFrame, int]:
     after = max(largest_id(t.read(RAW_READINGS)), largest_id(t.read(INGESTED_RESPONSES)))
     numbered = number_readings(accepted_rows(classified), after)
     append(t, INGESTED_RESPONSES, numbered.select(*[F.col(f.name).cast(f.dataType) for f in INGESTED_RESPONSES_SCHEMA.fields]))
-    unpublished = t.read(INGESTED_RESPONSES).join(
-        t.read(RAW_READINGS).select("measurement_id"), "measurement_id", "left_anti"
-    )
-    rows = stage(reading_columns(unpublished))
-    return rows, append(t, RAW_READINGS, rows)
+    new = unread(t, INGESTED_RESPONSES, "measurement_id", "publish")
+    published = new.beyond(t.read(RAW_READINGS).select("measurement_id"), "measurement_id")
+    rows = stage(reading_columns(new.rows.join(published, "measurement_id", "left_anti")))
+    n = append(t, RAW_READINGS, rows)
+    leave_mark(t, new)
+    return rows, n
 
 
 def ingest(t: Tables) -> dict[str, int]:
@@ -61,31 +65,34 @@ def ingest(t: Tables) -> dict[str, int]:
     A response already in the ledger or among the rejects is never handled
     again, and step 3 also finishes a run that stopped after step 2.
     """
-    classified = _classified(t)
+    classified, new = _classified(t)
     counts = {REJECTED_RESPONSES: append(t, REJECTED_RESPONSES, rejected_rows(classified))}
     counts[RAW_READINGS] = _append_readings(t, classified)[1]
+    leave_mark(t, new)
     return counts
 
 
 def ingest_raw(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Ingests responses not handled before, rejects included, and returns the readings appended to the log."""
-    t = _target_tables(spark, source, target, "ingest-raw")
-    classified = _classified(t)
+    t = target_tables(spark, source, target, "ingest-raw")
+    classified, new = _classified(t)
     append(t, REJECTED_RESPONSES, rejected_rows(classified))
-    return _append_readings(t, classified)[0]
+    rows = _append_readings(t, classified)[0]
+    leave_mark(t, new)
+    return rows
 
 
 def reject_responses(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Stores the responses that can't become readings, each with its reason, and returns those not stored before."""
-    t = _target_tables(spark, source, target, "reject-responses")
-    rows = rejected_rows(_classified(t))
+    t = target_tables(spark, source, target, "reject-responses")
+    rows = rejected_rows(_classified(t)[0])
     append(t, REJECTED_RESPONSES, rows)
     return rows
 
 
 def ingest_responses(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Runs :func:`ingest`; returns rows appended to ``raw_readings`` and ``rejected_responses``."""
-    t = _target_tables(spark, source, target, "ingest")
+    t = target_tables(spark, source, target, "ingest")
     return counts_frame(spark, ingest(t))
 
 
@@ -96,7 +103,7 @@ def ingest_and_load(spark: SparkSession, source, target: str | None = None) -> D
     conditions, measurements.  Appends go to ``target`` (or a layer in the
     checkpoint directory when none is given, leaving ``source`` untouched).
     """
-    t = _target_tables(spark, source, target, "ingest-load")
+    t = target_tables(spark, source, target, "ingest-load")
     counts = ingest(t)
     counts.update(load_star(t))
     order = [RAW_READINGS, REJECTED_RESPONSES, CITIES, CONDITIONS, MEASUREMENTS]

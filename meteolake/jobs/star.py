@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.jobs.appends import append, stage
+from meteolake.jobs.marks import leave_mark, unread
 from meteolake.operators.sequence import with_global_position
 from meteolake.plans.loads import (
     fact_key_violations,
@@ -14,7 +15,7 @@ from meteolake.plans.loads import (
     new_condition_rows,
     new_fact_rows,
 )
-from meteolake.tables import CITIES, CONDITIONS, MEASUREMENTS, RAW_READINGS, Tables, layered_over
+from meteolake.tables import CITIES, CONDITIONS, MEASUREMENTS, RAW_READINGS, Tables, target_tables
 
 
 class LoadRejected(RuntimeError):
@@ -40,14 +41,14 @@ def append_conditions(t: Tables, raw: DataFrame) -> tuple[DataFrame, int]:
     return rows, append(t, CONDITIONS, rows)
 
 
-def append_facts(t: Tables, raw: DataFrame) -> tuple[DataFrame, int]:
+def append_facts(t: Tables, raw: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Appends the readings that the fact table lacks; returns these rows and their number.
 
     They are checked before anything is written: no NULL or repeated
     ``measurement_id``, and every non-NULL city or condition id must have a
-    dimension row.
+    dimension row.  ``stored`` are the facts that may be among them, by default all.
     """
-    facts = stage(new_fact_rows(raw, t.read(MEASUREMENTS)))
+    facts = stage(new_fact_rows(raw, t.read(MEASUREMENTS) if stored is None else stored))
     refs = fact_reference_violations(facts, t.read(CITIES), t.read(CONDITIONS))
     problems = fact_key_violations(facts).unionByName(
         refs.select("measurement_id", F.concat(F.lit("unknown_"), F.col("column_name")).alias("problem"))
@@ -61,21 +62,19 @@ def load_star(t: Tables, raw: DataFrame | None = None) -> dict[str, int]:
     """Appends new cities, then new conditions, then new facts; returns rows appended per table.
 
     Each step reads the tables as the previous step left them.  A re-run after a
-    stop appends only what is still missing.
+    stop appends only what is still missing.  Without ``raw``, the log is read from where
+    the last load ended, unless readings have come late.
     """
-    raw = raw if raw is not None else t.read(RAW_READINGS)
-    steps = {CITIES: append_cities, CONDITIONS: append_conditions, MEASUREMENTS: append_facts}
-    return {name: step(t, raw)[1] for name, step in steps.items()}
-
-
-def _target_tables(spark: SparkSession, source, target: str | None, purpose: str) -> Tables:
-    if isinstance(source, Tables):
-        return source
-    if target is None:
-        return layered_over(spark, source, purpose)
-    if target.rstrip("/") == str(source).rstrip("/"):
-        return Tables(spark, root=target)
-    return Tables(spark, root=target, base=source)
+    new = None
+    if raw is None:
+        new = unread(t, RAW_READINGS, "measurement_id", "load")
+        raw = new.rows
+    counts = {CITIES: append_cities(t, raw)[1], CONDITIONS: append_conditions(t, raw)[1]}
+    stored = t.read(MEASUREMENTS)
+    counts[MEASUREMENTS] = append_facts(t, raw, new.beyond(stored, "measurement_id") if new else stored)[1]
+    if new:
+        leave_mark(t, new)
+    return counts
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -84,13 +83,13 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 def load_city(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Appends the cities that the dimension lacks and returns them; ``target`` as in :func:`refresh_star_schema`."""
-    t = _target_tables(spark, source, target, "load-city")
+    t = target_tables(spark, source, target, "load-city")
     return append_cities(t, t.read(RAW_READINGS))[0]
 
 
 def load_weather(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Appends the conditions that the dimension lacks and returns them."""
-    t = _target_tables(spark, source, target, "load-weather")
+    t = target_tables(spark, source, target, "load-weather")
     return append_conditions(t, t.read(RAW_READINGS))[0]
 
 
@@ -99,7 +98,7 @@ def load_measurement(spark: SparkSession, source, target: str | None = None) ->
 
     Cities and conditions that they are the first to report are appended before them.
     """
-    t = _target_tables(spark, source, target, "load-measurement")
+    t = target_tables(spark, source, target, "load-measurement")
     raw = t.read(RAW_READINGS)
     append_cities(t, raw)
     append_conditions(t, raw)
@@ -114,7 +113,7 @@ def refresh_star_schema(spark: SparkSession, source, target: str | None = None)
     is left untouched and the appends land in a new folder of the session's
     checkpoint directory, layered over it.
     """
-    t = _target_tables(spark, source, target, "refresh")
+    t = target_tables(spark, source, target, "refresh")
     return counts_frame(spark, load_star(t))
 
 
@@ -125,7 +124,7 @@ def replay_loads_in_batches(spark: SparkSession, source, batches: int = 10, targ
     Returns the rows each load appended per batch; the sums equal one
     refresh over the whole log.
     """
-    t = _target_tables(spark, source, target, "replay")
+    t = target_tables(spark, source, target, "replay")
     raw = t.read(RAW_READINGS)
     n = raw.count()
     ranked = with_global_position(raw, [F.col("measurement_id").asc()], name="_rank")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +16,9 @@ from meteolake.tables import (
     RAW_READINGS,
     SCHEMAS,
     Tables,
-    hadoop_path,
     fresh_scratch_folder,
+    has_data_files,
+    target_tables,
 )
 
 STAR_TABLES = [RAW_READINGS, CITIES, CONDITIONS, MEASUREMENTS]
@@ -85,28 +84,34 @@ PARTITIONED_MEASUREMENTS_SCHEMA = T.StructType(
 def partition_measurements(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Rewrites the fact table partitioned by the UTC date of ``dt``; returns the rewritten rows.
 
-    The new layout is written beside ``target`` and then renamed into place; an
-    earlier one is renamed aside first, not deleted, and back again if the new one
-    can't take its place.  Between the two renames, readers find no table.  Without a target the
-    layout is written to a new folder of the checkpoint directory.
+    The new layout replaces the table in the warehouse ``target`` in one step, once its row
+    count is right; until then readers find the old one.  Without a target the table goes
+    to a new folder of the checkpoint directory, and the source stays as it is.
     """
-    t = Tables.of(spark, source)
-    dest = (target or f"{fresh_scratch_folder(spark, 'layout')}/{MEASUREMENTS}.parquet").rstrip("/")
-    staging = f"{dest}.staging-{uuid.uuid4().hex[:12]}"
+    t = target_tables(spark, source, target, "layout")
     facts = t.read(MEASUREMENTS).select(*[f.name for f in MEASUREMENTS_SCHEMA.fields])
     # Range-partition on (day, id): each task writes one or two day folders,
     # and a day holding a large share of the rows is split over several tasks.
     by_day = facts.withColumn("dt_date", utc_date(F.col("dt"))).repartitionByRange("dt_date", "measurement_id")
-    by_day.write.mode("errorifexists").partitionBy("dt_date").parquet(staging)
-    dest_path, fs = hadoop_path(spark, dest)
-    staged_path, _ = hadoop_path(spark, staging)
-    aside = None
-    if fs.exists(dest_path):
-        aside, _ = hadoop_path(spark, f"{dest}.replaced-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(dest_path, aside):
-            raise RuntimeError(f"could not move the previous layout at {dest} aside")
-    if not fs.rename(staged_path, dest_path):
-        if aside is not None:
-            fs.rename(aside, dest_path)
-        raise RuntimeError(f"could not move the new layout into {dest}")
-    return spark.read.schema(PARTITIONED_MEASUREMENTS_SCHEMA).parquet(dest)
+    replace_tables(t, {MEASUREMENTS: by_day}, {MEASUREMENTS: facts.count()}, {MEASUREMENTS: "dt_date"})
+    return spark.read.schema(PARTITIONED_MEASUREMENTS_SCHEMA).parquet(t.path(MEASUREMENTS))
+
+
+def replace_tables(
+    t: Tables, rows: dict[str, DataFrame], expected: dict[str, int] | None = None, partition_by: dict[str, str] | None = None
+) -> dict[str, int]:
+    """Replaces whole tables; returns their row counts.
+
+    All are written and counted before the first one is switched, so a failure until then
+    changes nothing.  With ``expected`` counts, a difference is such a failure.
+    """
+    numbers = {name: t.prepare(name, df, (partition_by or {}).get(name)) for name, df in rows.items()}
+    counts = {}
+    for name, number in numbers.items():
+        folder = f"{t.root}/{name}.versions/{number}"
+        counts[name] = t.prepared(name, number).count() if has_data_files(t.spark, folder) else 0
+        if expected is not None and counts[name] != expected[name]:
+            raise RuntimeError(f"{counts[name]} rows of {name} were written, not {expected[name]}; no table was replaced")
+    for name, number in numbers.items():
+        t.publish(name, number)
+    return counts

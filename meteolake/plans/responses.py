@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions.clock import epoch_seconds_to_utc, seconds_between
+from meteolake.functions.clock import epoch_seconds_to_utc, seconds_between, utc_hour
 from meteolake.operators.sequence import with_global_position
 from meteolake.tables import API_RESPONSES, POLL_TARGETS, RAW_READINGS, RAW_READINGS_SCHEMA, Tables
 
@@ -31,10 +31,11 @@ REASONS = [
 ]
 
 # The payload as the service documents it; the types are the JSON types each
-# field must have.  Unknown keys are ignored.
+# field must have.  Unknown keys are ignored, and so is all in ``weather`` but the first
+# element, which is checked and read on its own.
 PAYLOAD_DDL = (
     "id BIGINT, name STRING, coord STRUCT<lon: DOUBLE, lat: DOUBLE>, "
-    "weather ARRAY<STRUCT<id: BIGINT, main: STRING, description: STRING, icon: STRING>>, base STRING, "
+    "weather ARRAY<STRING>, base STRING, "
     "main STRUCT<temp: DOUBLE, feels_like: DOUBLE, temp_min: DOUBLE, temp_max: DOUBLE, pressure: INT, humidity: INT>, "
     "visibility INT, wind STRUCT<speed: DOUBLE, deg: INT>, clouds STRUCT<`all`: INT>, dt BIGINT, "
     "sys STRUCT<type: INT, id: INT, country: STRING, sunrise: BIGINT, sunset: BIGINT>, timezone INT, cod STRING, "
@@ -49,10 +50,8 @@ def _flatten_columns() -> list[tuple[str, Column]]:
         # Coordinates keep the number's shortest decimal text (9.1900 gives "9.19").
         ("longitude", F.expr("try_variant_get(_v, '$.coord.lon', 'string')")),
         ("latitude", F.expr("try_variant_get(_v, '$.coord.lat', 'string')")),
-        ("weather_id", F.get(F.col("_p.weather"), 0)["id"]),
-        ("weather_main", F.get(F.col("_p.weather"), 0)["main"]),
-        ("weather_description", F.get(F.col("_p.weather"), 0)["description"]),
-        ("weather_icon", F.get(F.col("_p.weather"), 0)["icon"]),
+        ("weather_id", F.expr("try_variant_get(_v, '$.weather[0].id', 'bigint')")),
+        *[(f"weather_{f}", F.expr(f"try_variant_get(_v, '$.weather[0].{f}', 'string')")) for f in ("main", "description", "icon")],
         ("base", F.col("_p.base")),
         ("temperature", F.col("_p.main.temp")),
         ("feels_like", F.col("_p.main.feels_like")),
@@ -90,9 +89,21 @@ RESPONSE_COLUMNS = ["response_id", "target_id", "city_query", "fetched_at", "sta
 READING_FIELDS = [f.name for f in RAW_READINGS_SCHEMA.fields if f.name != "measurement_id"]
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
+def _kind(path: str) -> Column:
+    """The JSON type at a place of the payload; NULL where there is nothing."""
+    return F.expr(f"schema_of_variant(try_variant_get(_v, '{path}', 'variant'))")
+
+
+def number_at(path: str) -> Column:
+    """The number at a place of the payload; NULL where there is none, or something else."""
+    return F.when(_kind(path).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.expr(f"try_variant_get(_v, '{path}', 'double')"))
+
+
+def classify_responses(responses: DataFrame, more: dict[str, Column] | None = None) -> DataFrame:
     """Each distinct response with ``reason`` (NULL when accepted) and its flattened payload.
 
+    ``more`` names further columns, made with :func:`number_at`.
+
     The body is parsed twice inside the JVM: ``try_parse_json`` decides
     whether it is one complete JSON object, and ``from_json`` with the payload
     schema binds the fields.  A field of the wrong JSON type (text where a
@@ -119,9 +130,10 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
     shape = F.expr("schema_of_variant(_v)")
     not_finite = reduce(lambda a, b: a | b, [F.isnan(c) | (F.abs(c) == float("inf")) for c in _NUMBER_FIELDS])
-    kinds = F.array(*[F.expr(f"schema_of_variant(try_variant_get(_v, '{path}', 'variant'))") for path in _TEXT_FIELDS])
-    not_text = F.exists(kinds, lambda kind: F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False)))
-    first_condition = F.get(F.col("_p.weather"), 0)
+    not_text = F.exists(F.array(*map(_kind, _TEXT_FIELDS)), lambda kind: F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False)))
+    # Fields with a choice of types, each with the pattern of those it may have.
+    choices = {"$.cod": "STRING|BIGINT|DECIMAL.*|DOUBLE", "$.weather[0]": "OBJECT.*", "$.weather[0].id": "BIGINT"}
+    other_kind = [F.coalesce(~_kind(path).rlike(f"^({kinds}|VOID)$"), F.lit(False)) for path, kinds in choices.items()]
     reason = (
         F.when(F.col("status_code").isNull(), "no_response")
         .when(F.col("status_code") != 200, "http_status")
@@ -132,15 +144,17 @@ def classify_responses(responses: DataFrame) -> DataFrame:
             "malformed_json",
         )
         .when(
-            F.col("_p._corrupt").isNotNull() | F.coalesce(not_finite, F.lit(False)) | F.coalesce(not_text, F.lit(False)),
+            F.col("_p._corrupt").isNotNull() | F.coalesce(not_finite, F.lit(False)) | F.coalesce(not_text, F.lit(False))
+            | reduce(lambda a, b: a | b, other_kind),
             "mistyped_field",
         )
         .when(F.col("_p.id").isNull(), "missing_id")
         .when(F.col("_p.dt").isNull(), "missing_dt")
-        .when(first_condition.isNull() | first_condition["id"].isNull(), "missing_condition")
+        .when(F.expr("try_variant_get(_v, '$.weather[0].id', 'bigint')").isNull(), "missing_condition")
     )
     flat = parsed.select(
-        *RESPONSE_COLUMNS, reason.alias("reason"), *[expr.alias(name) for name, expr in _flatten_columns()]
+        *RESPONSE_COLUMNS, reason.alias("reason"),
+        *[expr.alias(name) for name, expr in [*_flatten_columns(), *(more or {}).items()]],
     )
     return flat.dropDuplicates(["response_id"])
 
@@ -209,6 +223,21 @@ def observation_lag(spark: SparkSession, source, late_after_seconds: int = 3600)
     )
 
 
+def daily_precipitation(spark: SparkSession, source) -> DataFrame:
+    """Rain and snow per city and UTC day, from payload fields that the reading log drops.
+
+    Accepted responses report the amount of one hour.  The greatest amount of a clock hour
+    counts, so repeated polls don't add up; ``hours_covered`` are the hours with a response.
+    """
+    amounts = {"rain": number_at('$.rain["1h"]'), "snow": number_at('$.snow["1h"]')}
+    accepted = classify_responses(Tables.of(spark, source).read(API_RESPONSES), amounts).where("reason IS NULL")
+    greatest = [F.max(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in amounts]
+    hourly = accepted.groupBy("city_id", utc_hour("dt").alias("hour")).agg(*greatest)
+    return hourly.groupBy("city_id", F.to_date("hour").alias("day")).agg(
+        F.sum("rain").alias("rain_mm"), F.sum("snow").alias("snow_mm"), F.count(F.lit(1)).alias("hours_covered")
+    )
+
+
 def poll_coverage(spark: SparkSession, source) -> DataFrame:
     """Per request target: responses stored, succeeded, failed, and the last success."""
     t = Tables.of(spark, source)

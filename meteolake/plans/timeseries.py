@@ -1,7 +1,7 @@
 """Per-city time-series views: latest reading, daily and monthly rollups, spells, hourly series.
 
-Ordered work per city is either an aggregate (``max_by``) or a blocked scan
-(see :mod:`meteolake.operators.scans`), never one window over all of a
+Ordered work per city is either an aggregate (``max_by``) or a scan over ranges
+(see :mod:`meteolake.operators.sequences`), never one window over all of a
 city's rows, because a single city may hold a large share of the log.
 """
 
@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions.clock import epoch_micros, utc_date, utc_hour
+from meteolake.functions.clock import utc_date, utc_hour
 from meteolake.operators.ranking import best_by
-from meteolake.operators.scans import blocked_prefix
+from meteolake.operators.sequences import numbered_runs, with_neighbours
 from meteolake.tables import CONDITIONS, MEASUREMENTS, RAW_READINGS, Tables
 
 CURRENT_COLUMNS = ["measurement_id", "dt", "city_name", "weather_main", "temperature", "wind_speed", "humidity"]
@@ -64,60 +64,48 @@ def monthly_condition_mix(spark: SparkSession, source) -> DataFrame:
     return per_label.select("city_id", "month", "weather_main", "readings", (F.col("readings") / total).alias("share"))
 
 
-def condition_spells(spark: SparkSession, source, block_seconds: int = 86_400) -> DataFrame:
+def condition_spells(spark: SparkSession, source) -> DataFrame:
     """Maximal runs of consecutive facts with the same condition group, per city.
 
-    Facts are ordered per city by ``(dt, measurement_id)``.  The order is cut
-    into time blocks of ``block_seconds``; each (city, block) is scanned in its
-    own task.  A block learns from a per-block summary the condition of the
-    previous block's last fact (to decide whether its first fact starts a new
-    spell) and the latest spell start before it (to name the spell its first
-    facts continue).  The spells are then counted with a plain aggregation.
+    Facts are ordered per city by ``(dt, measurement_id)``.  The order is cut into ranges
+    of equal size, which exchange one row at each edge, so a city with very many facts is
+    shared out like all others.
     """
     t = Tables.of(spark, source)
+    order = ["dt", "measurement_id"]
     facts = (
         t.read(MEASUREMENTS)
         .where(F.col("city_id").isNotNull() & F.col("dt").isNotNull())
         .join(t.read(CONDITIONS).select("weather_id", "weather_main"), "weather_id")
-        .select(
-            "city_id",
-            "measurement_id",
-            "dt",
-            "weather_main",
-            F.floor(epoch_micros("dt") / (block_seconds * 1_000_000)).alias("_blk"),
-        )
+        .select("city_id", *order, "weather_main")
     )
-    key = F.struct("dt", "measurement_id")
-    w = Window.partitionBy("city_id", "_blk").orderBy("dt", "measurement_id")
-
-    # Pass 1: where spells start.  The previous fact of a block's first fact is
-    # the last fact of the previous block.
-    last_of_block = facts.groupBy("city_id", "_blk").agg(
-        F.max_by(F.struct(F.col("weather_main").alias("m")), key).alias("_last")
+    placed = with_neighbours(facts, "city_id", order, ["weather_main"])
+    starts = F.col("previous").isNull() | ~F.col("weather_main").eqNullSafe(F.col("previous.weather_main"))
+    spells = numbered_runs(placed, "city_id", order, starts).groupBy("city_id", "run").agg(
+        F.min(F.struct(*order, "weather_main")).alias("first"), F.max("dt").alias("spell_end"), F.count(F.lit(1)).alias("readings")
     )
-    prev_last = blocked_prefix(last_of_block, ["city_id"], "_blk", previous={"_prev_last": "_last"})
-    flagged = facts.join(prev_last.select("city_id", "_blk", "_prev_last"), ["city_id", "_blk"])
-    prev_in_block = F.lag(F.struct(F.col("weather_main").alias("m"))).over(w)
-    prev = F.coalesce(prev_in_block, F.col("_prev_last"))
-    starts = flagged.withColumn(
-        "_start", prev.isNull() | ~F.col("weather_main").eqNullSafe(prev["m"])
-    ).drop("_prev_last")
-
-    # Pass 2: each fact's spell is the latest start at or before it.
-    start_key = F.when(F.col("_start"), key)
-    block_starts = starts.groupBy("city_id", "_blk").agg(F.max(start_key).alias("_blk_start"))
-    carried = blocked_prefix(block_starts, ["city_id"], "_blk", earlier={"_carry": F.max("_blk_start")})
-    running = F.max(start_key).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    labelled = starts.join(carried.select("city_id", "_blk", "_carry"), ["city_id", "_blk"]).withColumn(
-        "_spell", F.coalesce(running, F.col("_carry"))
+    return spells.select(
+        "city_id", F.col("first.measurement_id").alias("first_measurement_id"), "first.weather_main",
+        F.col("first.dt").alias("spell_start"), "spell_end", "readings",
     )
-    spells = labelled.groupBy("city_id", F.col("_spell.measurement_id").alias("first_measurement_id")).agg(
-        F.min_by("weather_main", key).alias("weather_main"),
-        F.min("dt").alias("spell_start"),
-        F.max("dt").alias("spell_end"),
-        F.count(F.lit(1)).alias("readings"),
+
+
+def temperature_spikes(spark: SparkSession, source, limit: float = 8.0, gap: str = "3 hours") -> DataFrame:
+    """Single readings that lie over ``limit`` degrees above, or below, both the one before and the one after.
+
+    Readings of one city and time are one observation, the one with the lowest id.  Both
+    neighbours must be at most ``gap`` away, so a city's first and last are never spikes.
+    """
+    readings = Tables.of(spark, source).read(RAW_READINGS).where("city_id IS NOT NULL AND dt IS NOT NULL AND temperature IS NOT NULL")
+    first = F.min(F.struct("measurement_id", "temperature")).alias("first")
+    observed = readings.groupBy("city_id", "dt").agg(first).select("city_id", "dt", "first.*")
+    placed = with_neighbours(observed, "city_id", ["dt"], ["dt", "temperature"])
+    before, after = (F.round(F.col("temperature") - F.col(f"{side}.temperature"), 2) for side in ("previous", "next"))
+    near = (F.col("dt") - F.col("previous.dt") <= F.expr(f"INTERVAL {gap}")) & (F.col("next.dt") - F.col("dt") <= F.expr(f"INTERVAL {gap}"))
+    return placed.where(near & ((F.least(before, after) > limit) | (F.greatest(before, after) < -limit))).select(
+        "measurement_id", "city_id", "dt", "temperature",
+        F.col("previous.temperature").alias("previous_temperature"), F.col("next.temperature").alias("next_temperature"),
     )
-    return spells.select("city_id", "first_measurement_id", "weather_main", "spell_start", "spell_end", "readings")
 
 
 def hourly_temperature_series(spark: SparkSession, source) -> DataFrame:

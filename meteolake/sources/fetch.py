@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.jobs.appends import append, stage
-from meteolake.jobs.star import _target_tables
 from meteolake.operators.sequence import with_global_position
 from meteolake.plans.responses import largest_id
-from meteolake.tables import API_RESPONSES, API_RESPONSES_SCHEMA, POLL_TARGETS
+from meteolake.tables import API_RESPONSES, API_RESPONSES_SCHEMA, POLL_TARGETS, target_tables
 
 # A transport sends one request and returns (status_code or None, body or None).
 Transport = Callable[[str, dict], "tuple[int | None, str | None]"]
@@ -98,7 +97,7 @@ def fetch_observations(
     endpoint this raises an error, as nothing would be sent.  The key is sent with the request only and never stored.
     Returns the stored responses.
     """
-    t = _target_tables(spark, source, target, "fetch")
+    t = target_tables(spark, source, target, "fetch")
     endpoint = endpoint or spark.conf.get(ENDPOINT_SETTING, None)
     key = key or spark.conf.get(KEY_SETTING, None)
     fetched = fetch_responses(t.read(POLL_TARGETS), endpoint, key, transport)

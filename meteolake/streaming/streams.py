@@ -53,9 +53,7 @@ def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: i
 
 def _source_paths(t: Tables, name: str) -> list[str]:
     """Where the table's files are: in the base, in the layer above it, or both."""
-    paths = [f"{t.base}/{name}.parquet"] if t.base else []
-    paths += [t.path(name)]
-    return [p for p in paths if has_data_files(t.spark, p)]
+    return t.parts(name)
 
 
 def _run_all(t: Tables, name: str, schema, files_per_batch: int | None, handler_of, checkpoint: str) -> None:

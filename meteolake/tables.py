@@ -5,6 +5,11 @@ A warehouse is a folder holding one Parquet table per name, stored as
 :class:`Tables` object can also stack a writable root over a read-only base,
 so that jobs can append to tables whose original files may not be changed:
 reads see base rows plus appended rows, writes only touch the root.
+
+A table can be replaced as a whole.  Its new rows are written to a numbered folder
+under ``<root>/<name>.versions``, and creating one empty file, ``<number>.current``,
+makes them the table.  Until then readers find the old rows, whatever goes wrong.  Older
+versions stay until someone removes them, so queries that already run can finish.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ POLL_TARGETS = "poll_targets"
 API_RESPONSES = "api_responses"
 REJECTED_RESPONSES = "rejected_responses"
 INGESTED_RESPONSES = "ingested_responses"
+LOAD_MARKS = "load_marks"
 
 _B, _I, _D, _S, _TS = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.TimestampNTZType()
 
@@ -75,6 +81,9 @@ INGESTED_RESPONSES_SCHEMA = T.StructType(
     [T.StructField("response_id", _B, True)] + list(RAW_READINGS_SCHEMA.fields)
 )
 
+# How far each step of the loads has read its table: the largest key, and the rows up to it.
+LOAD_MARKS_SCHEMA = _schema(("step", _S), ("number", _B), ("up_to", _B), ("n_rows", _B))
+
 SCHEMAS: dict[str, T.StructType] = {
     RAW_READINGS: RAW_READINGS_SCHEMA,
     MEASUREMENTS: MEASUREMENTS_SCHEMA,
@@ -84,6 +93,7 @@ SCHEMAS: dict[str, T.StructType] = {
     API_RESPONSES: API_RESPONSES_SCHEMA,
     REJECTED_RESPONSES: REJECTED_RESPONSES_SCHEMA,
     INGESTED_RESPONSES: INGESTED_RESPONSES_SCHEMA,
+    LOAD_MARKS: LOAD_MARKS_SCHEMA,
 }
 
 # Primary keys of the tables that declare one.
@@ -123,6 +133,21 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def _published(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers of a table's published versions."""
+    folder, fs = hadoop_path(spark, f"{root}/{name}.versions")
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return [int(n.removesuffix(".current")) for n in names if n.endswith(".current")]
+
+
+def table_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Where a table's rows are: its newest published version, or ``<name>.parquet`` if it was never replaced."""
+    published = _published(spark, root, name)
+    return f"{root}/{name}.versions/{max(published)}" if published else f"{root}/{name}.parquet"
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint directory.
 
@@ -175,27 +200,47 @@ class Tables:
         return cls(spark, root=source)
 
     def path(self, name: str) -> str:
+        """The folder that appends to the table go to."""
         if not self.root:
             raise ValueError("these tables have no writable root")
-        return f"{self.root}/{name}.parquet"
+        return table_folder(self.spark, self.root, name)
+
+    def parts(self, name: str) -> list[str]:
+        """The files or folders that hold the table: below the layer only if the layer didn't replace it."""
+        found = [self.path(name)] if self.root else []
+        if self.base and not (self.root and _published(self.spark, self.root, name)):
+            found.insert(0, table_folder(self.spark, self.base, name))
+        return [p for p in found if has_data_files(self.spark, p)]
 
     def exists(self, name: str) -> bool:
-        if name in self.frames:
-            return True
-        paths = [self.path(name)] if self.root else []
-        if self.base:
-            paths.append(f"{self.base}/{name}.parquet")
-        return any(has_data_files(self.spark, p) for p in paths)
+        return name in self.frames or bool(self.parts(name))
+
+    def prepare(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Writes ``rows`` as a version of the table that nobody reads yet; returns its number."""
+        if not self.root:
+            raise ValueError("these tables have no writable root")
+        folder, fs = hadoop_path(self.spark, f"{self.root}/{name}.versions")
+        taken = [status.getPath().getName().split(".")[0] for status in fs.listStatus(folder)] if fs.exists(folder) else []
+        number = 1 + max(map(int, taken), default=0)
+        writer = rows.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.root}/{name}.versions/{number}")
+        return number
+
+    def prepared(self, name: str, number: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}.versions/{number}")
+
+    def publish(self, name: str, number: int) -> None:
+        """Makes a prepared version the table, in one step."""
+        marker, fs = hadoop_path(self.spark, f"{self.root}/{name}.versions/{number}.current")
+        fs.create(marker, False).close()
 
     def read(self, name: str) -> DataFrame:
         """The table's rows: an in-memory frame, or base rows plus root rows."""
         if name in self.frames:
             return self.frames[name]
-        paths = []
-        if self.base and has_data_files(self.spark, f"{self.base}/{name}.parquet"):
-            paths.append(f"{self.base}/{name}.parquet")
-        if self.root and has_data_files(self.spark, self.path(name)):
-            paths.append(self.path(name))
+        paths = self.parts(name)
         schema = SCHEMAS.get(name)
         if not paths:
             if schema is None:
@@ -225,3 +270,18 @@ def layered_over(spark: SparkSession, base: str, purpose: str) -> Tables:
     untouched and every append lands in the new layer.
     """
     return Tables(spark, root=fresh_scratch_folder(spark, purpose), base=base)
+
+
+def target_tables(spark: SparkSession, source, target: str | None, purpose: str) -> Tables:
+    """The tables that a job reads from ``source`` and writes to ``target``.
+
+    The same folder for both updates it in place; without a target the source stays as it
+    is, and writes go to a layer in a fresh folder of the scratch root.
+    """
+    if isinstance(source, Tables):
+        return source
+    if target is None:
+        return layered_over(spark, source, purpose)
+    if target.rstrip("/") == str(source).rstrip("/"):
+        return Tables(spark, root=target)
+    return Tables(spark, root=target, base=source)
