@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.functions.clock import utc_date
-from meteolake.sources.csv import write_snapshot
+from meteolake.sources.csv import read_snapshot, write_snapshot
 from meteolake.tables import (
     CITIES,
     CONDITIONS,
@@ -76,6 +76,22 @@ def export_tables(spark: SparkSession, source, target: str | None = None) -> Dat
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
+def restore_tables(spark: SparkSession, source, target: str | None = None, snapshots: str | None = None) -> DataFrame:
+    """Rebuilds the four tables from the CSV folders in ``snapshots``; returns the rows restored per table.
+
+    Without ``snapshots``, the tables of ``source`` are exported first.  Values must have the
+    declared types.  A missing folder or a row that doesn't fit stops the job before any
+    table of ``target`` is replaced.
+    """
+    t = target_tables(spark, source, target, "restore")
+    if snapshots is None:
+        snapshots = fresh_scratch_folder(spark, "export")
+        export_tables(spark, source, snapshots)
+    found = {name: read_snapshot(spark, f"{snapshots.rstrip('/')}/{name}", SCHEMAS[name], strict=True) for name in STAR_TABLES}
+    counts = replace_tables(t, found)
+    return spark.createDataFrame(list(counts.items()), "table_name string, rows_restored bigint")
+
+
 PARTITIONED_MEASUREMENTS_SCHEMA = T.StructType(
     list(MEASUREMENTS_SCHEMA.fields) + [T.StructField("dt_date", T.DateType(), True)]
 )

@@ -32,7 +32,7 @@ def with_neighbours(df: DataFrame, group: str, order: Sequence[str], values: Seq
     inside = Window.partitionBy("_part").orderBy(group, *order)
 
     def within_group(neighbour: Column, name: str) -> Column:
-        return F.when(neighbour[group].eqNullSafe(F.col(group)), F.struct(*[neighbour[v].alias(v) for v in values])).alias(name)
+        return F.when(neighbour.isNotNull() & neighbour[group].eqNullSafe(F.col(group)), F.struct(*[neighbour[v].alias(v) for v in values])).alias(name)
 
     return (
         dealt.join(F.broadcast(edges), "_part")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from meteolake.functions.clock import seconds_between
 from meteolake.operators.scans import blocked_prefix
-from meteolake.tables import CITIES, CONDITIONS, KEYS, MEASUREMENTS, RAW_READINGS, Tables
+from meteolake.tables import CITIES, CONDITIONS, KEYS, MEASUREMENTS, MEASUREMENTS_SCHEMA, RAW_READINGS, Tables
 
 STRING_LIMIT = 255
 
@@ -205,3 +205,47 @@ def city_reporting_status(spark: SparkSession, source, silent_after_days: int =
         F.when(F.col("last_dt").isNull(), "never_reported").when(silent, "silent").otherwise("active").alias("status"),
         F.col("_listed").isNull().alias("unlisted"),
     )
+
+
+def _most_reported(readings: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """How often each city reports each value without NULLs, and each city's most frequent one (of equals the first)."""
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    counted = readings.where(complete).groupBy("city_id", *columns).agg(
+        F.count(F.lit(1)).alias("n"), (-F.min("measurement_id")).alias("order")
+    )
+    return counted, counted.groupBy("city_id").agg(F.max(F.struct("n", "order", *columns)).alias("top"))
+
+
+def corrected_cities(spark: SparkSession, source) -> DataFrame:
+    """The city dimension with the name, and the coordinates, that most readings of each city report.
+
+    Stored values stay if no other is reported more often, or none at all.  ``changed``
+    tells whether a row differs from the stored one.
+    """
+    t = Tables.of(spark, source)
+    readings, cities = t.read(RAW_READINGS), t.read(CITIES)
+    rows, stays = cities.select("city_id", "city_name", "longitude", "latitude"), []
+    for i, columns in enumerate((["city_name"], ["longitude", "latitude"])):
+        counted, top = _most_reported(readings, columns)
+        own = counted.select("city_id", *columns, F.col("n").alias(f"_own{i}"))
+        rows = rows.join(top.withColumnRenamed("top", f"_top{i}"), "city_id", "left").join(own, ["city_id", *columns], "left")
+        stays.append(F.col(f"_top{i}").isNull() | F.coalesce(F.col(f"_own{i}") == F.col(f"_top{i}.n"), F.lit(False)))
+    return rows.select(
+        "city_id", F.when(stays[0], F.col("city_name")).otherwise(F.col("_top0.city_name")).alias("city_name"),
+        *[F.when(stays[1], F.col(c)).otherwise(F.col(f"_top1.{c}")).alias(c) for c in ("longitude", "latitude")],
+        (~stays[0] | ~stays[1]).alias("changed"),
+    )
+
+
+def reconcile_measurements(spark: SparkSession, source) -> DataFrame:
+    """Per day, how many readings have an equal fact, an altered one or none, and how many facts have no reading."""
+    t = Tables.of(spark, source)
+    columns = MEASUREMENTS_SCHEMA.names
+    readings, facts = (t.read(name).select(F.struct(*columns).alias(side)) for name, side in ((RAW_READINGS, "r"), (MEASUREMENTS, "m")))
+    both = readings.join(facts, F.col("r.measurement_id") == F.col("m.measurement_id"), "full")
+    reading, fact, same = F.col("r").isNotNull(), F.col("m").isNotNull(), F.col("r").eqNullSafe(F.col("m"))
+    return both.groupBy(F.to_date(F.when(reading, F.col("r.dt")).otherwise(F.col("m.dt"))).alias("day")).agg(
+        F.count_if(reading).alias("readings"), F.count_if(reading & same).alias("equal_facts"),
+        F.count_if(reading & fact & ~same).alias("altered_facts"), F.count_if(reading & ~fact).alias("missing_facts"),
+        F.count_if(~reading).alias("stray_facts"),
+    )

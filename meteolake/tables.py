@@ -31,6 +31,7 @@ API_RESPONSES = "api_responses"
 REJECTED_RESPONSES = "rejected_responses"
 INGESTED_RESPONSES = "ingested_responses"
 LOAD_MARKS = "load_marks"
+PERIOD_REPORTS = "period_reports"
 
 _B, _I, _D, _S, _TS = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.TimestampNTZType()
 

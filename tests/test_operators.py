@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from meteolake.operators.joins import anti_join_null_safe
 from meteolake.operators.ranking import best_by
 from meteolake.operators.sequence import with_global_position
+from meteolake.operators.sequences import numbered_runs, with_neighbours
 from meteolake.plans import approx
 
 
@@ -93,3 +95,34 @@ def test_sample_is_reproducible_and_roughly_the_fraction(spark, tables_dir):
     total = sum(r.sampled for r in a)
     assert 0.17 * 16000 < total < 0.23 * 16000
     assert abs(sum(r.share for r in a) - 1.0) < 1e-9
+
+
+def test_anti_join_takes_null_for_equal_to_null(spark):
+    rows = spark.createDataFrame([(1, None), (2, "a"), (None, None), (3, None)], "k int, v string")
+    stored = spark.createDataFrame([(1, None), (None, None), (2, "b")], "k int, v string")
+    assert {tuple(r) for r in anti_join_null_safe(rows, stored, ["k", "v"]).collect()} == {(2, "a"), (3, None)}
+
+
+def test_neighbours_and_runs_cross_the_edges_of_partitions(spark):
+    rng = random.Random(5)
+    cities = [None, *[1] * 20, 2, 3]  # one has most of the rows
+    rows = [(rng.choice(cities), i, rng.choice("aab")) for i in range(3000)]
+    df = spark.createDataFrame(rows, "city int, at int, value string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # or so few rows end in one partition
+    spark.conf.set(setting, "false")
+    try:
+        placed = with_neighbours(df, "city", ["at"], ["value"])
+    finally:
+        spark.conf.set(setting, "true")
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    expected, runs, run = {}, {}, 0
+    for i, (city, at, value) in enumerate(ordered):
+        before, after = (ordered[j] if 0 <= j < len(ordered) and ordered[j][0] == city else None for j in (i - 1, i + 1))
+        expected[at] = (before and before[2], after and after[2])
+        run += before is None or before[2] != value
+        runs[at] = run
+    found = placed.select("at", "previous.value", "next.value", "_part").collect()
+    assert len({r[3] for r in found}) > 1
+    assert {r[0]: (r[1], r[2]) for r in found} == expected
+    starts = F.col("previous").isNull() | (F.col("previous.value") != F.col("value"))
+    assert dict(numbered_runs(placed, "city", ["at"], starts).select("at", "run").collect()) == runs
