@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from meteolake.llm.staging import prefiltered, staged
 
 EDITS = 2
+SENT_SEGMENTS = 2_000_000  # so many shared segments, 50 MB, are sent to all tasks; more are joined by a shuffle
 _LETTERS = "etaoinsrhlducmgbpwfv"  # whose counts tell most lines apart
 _SPACE = " \t\r\x0b\x0c"
 
@@ -118,9 +119,14 @@ def _alike(lines: DataFrame, distinct: DataFrame, names: dict[str, list[str]]) -
             *[F.struct(F.col(c).alias("segment"), F.lit(name == "own").alias("own")) for name, cs in names.items() for c in cs]
         )).alias("k"),
     ).select("a", "k.segment", "k.own").where("segment IS NOT NULL")
-    shared = keys.groupBy("segment").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low != high").select("segment")
+    # A pair needs one line's own segment and another's probe.
+    shared = keys.groupBy("segment").agg(
+        F.min("a").alias("low"), F.max("a").alias("high"), F.bool_or("own").alias("held"), F.bool_and("own").alias("only_held")
+    ).where("low != high AND held AND NOT only_held").select("segment")
     shared = staged(shared, "shared-segments")
-    met = prefiltered(keys, shared, "segment").join(shared, "segment", "left_semi").distinct()
+    if shared.count() <= SENT_SEGMENTS:
+        shared = F.broadcast(shared)
+    met = keys.join(shared, "segment", "left_semi").distinct()
     ranks = distinct.select(F.col("digest.a").alias("a"), F.col("first").alias("rank"), "n")
     met = staged(met.join(ranks, "a"), "line-segments")
 
