@@ -16,7 +16,10 @@ are leaves of their own, in the order of their digests.  An empty table has no r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm.staging import staged
@@ -24,7 +27,7 @@ from meteolake.operators.sequence import with_global_position
 from meteolake.tables import fresh_scratch_folder
 
 ARITY = 3
-SENT_NODES = 100_000  # the upper levels that every task may hold have at most so many nodes
+SENT_NODES = 30_000  # the upper levels have at most so many nodes, 3 MB, and are sent to all tasks for every step
 _LEVEL = 48  # a node's number is its level above this bit, and the first leaf under it below
 
 CLIMB = """
@@ -96,18 +99,21 @@ class _Levels:
         return staged(done, "subroots")
 
 
-def _climbed(start: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Runs the recursive query; every step of every leaf is a row."""
-    spark, setting = start.sparkSession, "spark.sql.cteRecursionRowLimit"
+@contextmanager
+def _any_number_of_steps(spark: SparkSession) -> Iterator[None]:
+    """Lifts the limit on the rows of recursive queries: it guards against endless ones, and each climb ends at the top."""
+    setting = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "-1")  # it guards against endless queries, and each climb ends at the top
+    spark.conf.set(setting, "-1")
     try:
-        return staged(spark.sql(CLIMB, start=start, nodes=nodes), "climb")
+        yield
     finally:
         spark.conf.set(setting, before)
 
 
-def verified(docs: DataFrame, key: str, group: str, stored: Column, found: Column) -> DataFrame:
+def verified(
+    docs: DataFrame, key: str, group: str, stored: Column, found: Column, sent_nodes: int = SENT_NODES
+) -> DataFrame:
     """Builds the manifest from the digests ``stored`` and checks the digests ``found`` against it.
 
     One row for each document: the key, leaf, subroot, root, proof_sha256 (a digest of those
@@ -134,26 +140,33 @@ def verified(docs: DataFrame, key: str, group: str, stored: Column, found: Colum
 
     # Where few nodes are left, every task holds them, and only the levels below are joined by shuffles.
     height = len(levels.sizes)
-    while height and sum(levels.sizes[height - 1 :]) <= SENT_NODES:
+    while height and sum(levels.sizes[height - 1 :]) <= sent_nodes:
         height -= 1
-    start = placed.select("leaf", F.col("leaf").alias("node"), F.col("found").alias("digest"), ((F.col("size") == 1) | F.lit(height == 0)).alias("ends"))
-    steps = None
-    if levels.sizes:
-        # A way through the lower levels ends at the first node above them, or at a subroot.
-        ends = (F.shiftright("parent", _LEVEL) >= height) | (F.col("size") <= ARITY)
-        nodes = spark.read.parquet(levels.folder).select("node", "parent", "before", "after", "level", ends.alias("ends"))
-        if height:
-            steps = _climbed(start, nodes.where(F.col("level") <= height).drop("level"))
-            start = steps.where("ends").select("leaf", "node", "digest", "ends")
-        upper = _climbed(start, F.broadcast(nodes.where(F.col("level") > height).drop("level")))
-        steps = upper if steps is None else steps.where("NOT ends").union(upper)
-    else:
-        steps = start.select("leaf", "node", F.lit(b"").alias("before"), F.lit(b"").alias("after"), "digest")
-    beside = F.array_sort(F.collect_list(F.struct("node", F.concat("before", "after").alias("digests"))))
-    proofs = steps.groupBy("leaf").agg(
-        F.sha2(_hex(_concat(beside["digests"])), 256).alias("proof_sha256"),
-        F.max(F.when(F.col("node") == F.lit(root["node"]), F.col("digest"))).alias("folded"),
-    )
+    with _any_number_of_steps(spark):
+        start = placed.select("leaf", F.col("leaf").alias("node"), F.col("found").alias("digest"), ((F.col("size") == 1) | F.lit(height == 0)).alias("ends"))
+        if levels.sizes:
+            # A way through the lower levels ends at the first node above them, or at a subroot.
+            ends = (F.shiftright("parent", _LEVEL) >= height) | (F.col("size") <= ARITY)
+            nodes = spark.read.parquet(levels.folder).select("node", "parent", "before", "after", "level", ends.alias("ends"))
+            below = None
+            if height:
+                below = staged(spark.sql(CLIMB, start=start, nodes=nodes.where(F.col("level") <= height).drop("level")), "climb")
+                start = below.where("ends").select("leaf", "node", "digest", "ends")
+            steps = spark.sql(CLIMB, start=start, nodes=F.broadcast(nodes.where(F.col("level") > height).drop("level")))
+            if below is not None:
+                steps = below.union(steps)
+        else:
+            steps = start.select("leaf", "node", F.lit(b"").alias("before"), F.lit(b"").alias("after"), "digest")
+        # Steps with nothing beside them add nothing to a proof; every way has the root's.
+        steps = steps.where((F.octet_length("before") + F.octet_length("after") > 0) | (F.col("node") == F.lit(root["node"])))
+        beside = F.array_sort(F.collect_list(F.struct("node", F.concat("before", "after").alias("digests"))))
+        proofs = staged(
+            steps.groupBy("leaf").agg(
+                F.sha2(_hex(_concat(beside["digests"])), 256).alias("proof_sha256"),
+                F.max(F.when(F.col("node") == F.lit(root["node"]), F.col("digest"))).alias("folded"),
+            ),
+            "proofs",
+        )
     subroots = subroots.select(tree.alias("tree"), _hex(F.col("digest")).alias("subroot"))
     return placed.select("key", "leaf", "tree", "digest").join(subroots, "tree").join(proofs, "leaf").select(
         F.col("key").alias(key), _hex(F.col("digest")).alias("leaf"), "subroot", F.lit(bytes(root["digest"]).hex()).alias("root"),
