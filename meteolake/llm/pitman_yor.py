@@ -2,10 +2,11 @@
 
 Words follow the word before them, and each word has a restaurant of its own for what
 comes after it.  Their common parent serves words whatever stands before; above it,
-every word that training has sits at one table, and all words that it never saw are
-one outcome together.  Customers are the training tokens; a new table in a restaurant
-sends one customer to the parent.  Seating is sampled in sweeps, and the table counts
-are averaged over the sweeps after the first few.
+every word that training has sits at one table, and words that it never saw share the
+rest by their spelling.  Customers are the training tokens; a new table in a restaurant
+sends one customer to the parent.  Seating is sampled by Gibbs sweeps: the customers of a
+pair of words are seated anew given all others.  Probabilities are averaged over the last
+sweeps.
 
 The counts of word pairs are a table that grows with the corpus.  Words have numbers:
 the ``KNOWN`` most frequent ones their rank, all others a negative hash.  What belongs
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -26,12 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.llm.staging import staged
+from meteolake.llm.staging import refined, staged
 
 KNOWN = 1 << 17  # the most frequent words, whose numbers every task holds
 START = KNOWN  # stands before the first word
 HOT = 1 << 20  # at most so many frequent pairs have their scores in every task
-STRENGTH, SWEEPS, BURN_IN = 1.0, 12, 4
+STRENGTH = 1.0
+SWEEPS, KEPT, DRAFTS = 6, 4, 3  # the last sweeps are kept
+_SAMPLES = [f"t{k}" for k in range(KEPT)]
 _END = b""
 _FLUSH_WORDS = 500_000
 _FLUSH_PAIRS = 1 << 20
@@ -112,23 +116,84 @@ def _with_values(df: DataFrame, values: DataFrame, key: str) -> DataFrame:
     return frequent.union(df.where(F.col(key) < 0).join(values.where(F.col(key) < 0), key))
 
 
+class Spelling:
+    """Log10 probabilities of words by their letters: each byte, and the end, depends on the byte before it."""
+
+    def __init__(self, counts: np.ndarray):
+        """``counts`` has how often each byte follows each; a line feed stands before and after a word."""
+        counts = counts.reshape(256, 256) + 0.5
+        self._logs = np.log10(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    @staticmethod
+    def _bytes(words: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"\n".join([b"", *words, b""]), np.uint8)
+
+    @classmethod
+    def steps(cls, words: list[bytes]) -> np.ndarray:
+        """Each byte of the words, after the byte before it, as one number."""
+        found = cls._bytes(words).astype(np.int64)
+        return found[:-1] * 256 + found[1:]
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if not words:
+            return np.zeros(0, np.float32)
+        found = self._bytes(words)
+        return np.add.reduceat(self._logs[found[:-1], found[1:]], np.flatnonzero(found[:-1] == 10))
+
+
+def learnt_spelling(words: DataFrame) -> tuple[Spelling, float]:
+    """How the different words in ``word`` are spelt, and the log10 share that this leaves to all others."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            total += np.bincount(Spelling.steps(batch.column(0).to_pylist()), minlength=1 << 16)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["step", "n"])
+
+    counts = np.zeros(1 << 16)
+    for row in words.select("word").mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).collect():
+        counts[row["step"]] = row["n"]
+    spelling = Spelling(counts)
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = np.power(10.0, spelling.of(batch.column(0).to_pylist()).astype(np.float64)).sum()
+            yield pa.RecordBatch.from_arrays([pa.array([known])], ["share"])
+
+    known = words.select("word").mapInArrow(share, "share double").agg(F.sum("share")).first()[0] or 0.0
+    return spelling, float(np.log10(1 - known))
+
+
 def seat(customers: np.ndarray, discount: float, new_mass: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables at which the customers of each dish sit, after they came in one by one.
+    """Tables at which the customers of each dish sit, drawn anew given everybody else.
 
-    ``new_mass`` is the weight of a new table for the dish.  Once many customers of a
-    dish are seated, the next tenth as many come in together, as the odds hardly move.
+    ``new_mass`` is the weight of a new table for the dish.  Customers come in one by
+    one; once many are seated, the next tenth as many come in together, as the odds hardly
+    move.  As all of them are known to have this dish, an early new table is less likely than
+    its weight says: it leaves less room at the old ones to all who follow.  ``later`` is
+    about that factor, and what it misses decides between several drafts.
     """
-    tables = np.minimum(customers, 1)
-    seated = tables.copy()
-    open_ = np.flatnonzero(customers > 1)
-    while len(open_):
-        coming = np.minimum(np.maximum(seated[open_] // 10, 1), customers[open_] - seated[open_])
-        new = new_mass[open_]
-        chance = new / (new + seated[open_] - discount * tables[open_])
-        tables[open_] += rng.binomial(coming, chance)
-        seated[open_] += coming
-        open_ = open_[seated[open_] < customers[open_]]
-    return tables
+    order = np.argsort(-customers)
+    customers, new_mass = customers[order], new_mass[order]
+    best, chosen = np.full(len(customers), -np.inf), np.minimum(customers, 1)
+    for _ in range(DRAFTS):
+        tables, weight, seated = np.minimum(customers, 1), rng.gumbel(size=len(customers)), 1
+        while open_ := int(np.searchsorted(-customers, -seated)):  # the first ones have the most customers
+            step, sitting = max(seated // 10, 1), tables[:open_]
+            coming = np.minimum(step, customers[:open_] - seated)
+            later = discount * np.log((seated + coming + new_mass[:open_] - discount) / (customers + new_mass - discount)[:open_])
+            new = new_mass[:open_] * np.exp(later)
+            all_ = new + seated - discount * sitting
+            more = rng.random(open_) * all_ < new if step == 1 else rng.binomial(coming, new / all_)
+            weight[:open_] += coming * np.log(all_) - more * later
+            tables[:open_] += more
+            seated += step
+        better = weight > best
+        best, chosen = np.where(better, weight, best), np.where(better, tables, chosen)
+    found = np.empty_like(chosen)
+    found[order] = chosen
+    return found
 
 
 def discount_of(once: int, twice: int) -> float:
@@ -136,28 +201,38 @@ def discount_of(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def seated(pairs: DataFrame, discount: float, above: float, seed: int = 1) -> DataFrame:
-    """The pairs with ``tables``, the mean number of tables at which their customers sit.
+def _totals(pairs: DataFrame, key: str) -> DataFrame:
+    """For each word before or after others: its customers, and how many pairs training has once."""
+    single = F.count(F.when(F.col("n") == 1, 1)).alias(f"{key}_single")
+    return staged(pairs.groupBy(key).agg(F.sum("n").alias(f"{key}_n"), single, F.count(F.when(F.col("n") > 0, 1)).alias("pairs")), "totals")
+
+
+def seated(pairs: DataFrame, contexts: DataFrame, words: DataFrame, discount: float, above: float, seed: int = 1) -> DataFrame:
+    """The pairs that training has more than once, with their tables in each kept sweep: t0, t1, ...
 
     ``discount`` holds in the restaurants, ``above`` in their parent.  One customer has
-    one table, so only pairs that training has more than once are sampled.
+    one table, so no other pairs need sampling; ``contexts`` and ``words`` count them.
     """
-    single = pairs.where("n = 1")
-    alone = single.count()
-    state = pairs.where("n > 1").withColumns({"tables": F.lit(1).cast("long"), "kept": F.lit(0).cast("long")})
-    for key in ("before", "word"):
-        known = state.select(key).distinct().join(single.groupBy(key).agg(F.count(F.lit(1)).alias("n1")), key, "left")
-        state = _with_values(state, known.select(key, F.coalesce("n1", F.lit(0)).alias(f"{key}_single")), key)
-    columns = ["before", "word", "n", "tables", "kept", "before_single", "word_single"]
-    state = staged(state.select(*columns), "seating")
+    alone = contexts.agg(F.coalesce(F.sum("before_single"), F.lit(0))).first()[0]
+    state = pairs.where("n > 1")
+    for key, totals in (("before", contexts), ("word", words)):
+        state = _with_values(state, totals.select(key, f"{key}_single").where(f"{key}_n > {key}_single"), key)
+    columns = ["before", "word", "n", "before_single", "word_single", *_SAMPLES]
+    state = state.select(*columns[:5], *[F.lit(1).cast("long").alias(t) for t in _SAMPLES])
 
     def sweep(number: int, state: DataFrame) -> DataFrame:
+        last, next_ = (_SAMPLES[k % KEPT] for k in (number - 1, number))
+
         def rows(held: list[pa.RecordBatch], rng: np.random.Generator) -> Iterator[pa.RecordBatch]:
             table = pa.Table.from_batches(held).combine_chunks()
-            tables = seat(table["n"].to_numpy(), discount, table["new"].to_numpy(), rng)
-            kept = table["kept"].to_numpy() + (tables if number >= BURN_IN else 0)
-            table = table.set_column(3, "tables", pa.array(tables)).set_column(4, "kept", pa.array(kept))
-            yield from table.select(columns).to_batches()
+            own = table[last].to_numpy()  # the pair's customers are all taken out first
+            open_, sent = (
+                np.where(table[key].to_numpy() >= 0, frequent[name][np.maximum(table[key].to_numpy(), 0)], table[name].fill_null(0).to_numpy()) - own
+                for key, name in (("before", "open"), ("word", "sent"))
+            )
+            new = (STRENGTH + discount * open_) * np.maximum(sent - above, 1 - above) / (STRENGTH + total)
+            tables = seat(table["n"].to_numpy(), discount, new, rng)
+            yield from table.set_column(columns.index(next_), next_, pa.array(tables)).select(columns).to_batches()
 
         def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, waiting, rng = [], 0, None
@@ -173,41 +248,60 @@ def seated(pairs: DataFrame, discount: float, above: float, seed: int = 1) -> Da
             if waiting:
                 yield from rows(held, rng)
 
-        total = alone + (state.agg(F.sum("tables")).first()[0] or 0)
-        opened, sent = (
-            state.groupBy(key).agg((F.sum("tables") + F.first(f"{key}_single")).alias(name))
-            for key, name in (("before", "open"), ("word", "sent"))
-        )
-        state = _with_values(_with_values(state, opened, "before"), sent, "word")
-        new = (STRENGTH + discount * F.col("open")) * (F.col("sent") - above) / (STRENGTH + total)
-        return state.select(*columns, new.alias("new")).mapInArrow(reseat, ", ".join(f"{c} long" for c in columns))
+        total = alone + (state.agg(F.sum(last)).first()[0] or 0)
+        frequent = {}
+        for key, name in (("before", "open"), ("word", "sent")):
+            tables = (F.sum(last) + F.first(f"{key}_single")).alias(name)
+            found = state.where(F.col(key) >= 0).groupBy(key).agg(tables).toArrow()
+            frequent[name] = np.zeros(KNOWN + 1, np.int64)
+            frequent[name][found[key].to_numpy()] = found[name].to_numpy()
+            rare = state.where(F.col(key) < 0).groupBy(key).agg(tables)
+            state = state.where(F.col(key) >= 0).withColumn(name, F.lit(None).cast("long")).unionByName(
+                state.where(F.col(key) < 0).join(rare, key)
+            )
+        return state.select(*columns, "open", "sent").mapInArrow(reseat, ", ".join(f"{c} long" for c in columns))
 
-    for number in range(SWEEPS):
-        state = staged(sweep(number, state), "seating")
-    mean = state.select("before", "word", "n", (F.col("kept") / (SWEEPS - BURN_IN)).alias("tables"))
-    return pairs.where("n < 2").select("before", "word", "n", F.col("n").cast("double").alias("tables")).union(mean)
+    return refined(staged(state, "seating"), [partial(sweep, k) for k in range(SWEEPS)], "seating")
 
 
 def pair_scores(pairs: DataFrame) -> DataFrame:
-    """Log10 probabilities of each pair's word: before, word, n, known, base (by word counts) and model (after the word before)."""
+    """Log10 probabilities of each pair's word: before, word, n, known, base (by word counts) and model (after the word before).
+
+    Words that training never saw are one outcome here; their spelling tells them apart.
+    """
+    contexts, words = _totals(pairs, "before"), _totals(pairs, "word")
     once, twice = (F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))
     discount = discount_of(*pairs.agg(once, twice).first())
-    after = pairs.where("n > 0").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    above = discount_of(*after.agg(once, twice).first())
-    pairs = staged(seated(pairs, discount, above), "seated-pairs")
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("customers"), F.sum("tables").alias("open"))
-    words = staged(pairs.groupBy("word").agg(F.sum("n").alias("n_word"), F.sum("tables").alias("sent")), "words")
-    total, sent, different = words.agg(
-        F.coalesce(F.sum("n_word"), F.lit(0)), F.coalesce(F.sum("sent"), F.lit(0.0)), F.count(F.when(F.col("n_word") > 0, 1))
+    above = discount_of(*words.select(F.col("pairs").alias("n")).agg(once, twice).first())
+    several = seated(pairs, contexts, words, discount, above)
+
+    def with_tables(totals: DataFrame, key: str) -> DataFrame:
+        """The tables of each word's pairs in every kept sweep."""
+        more = several.groupBy(key).agg(*[F.sum(t).alias(t) for t in _SAMPLES])
+        tables = [(F.col(f"{key}_single") + F.coalesce(t, F.lit(0))).alias(t) for t in _SAMPLES]
+        return totals.join(more, key, "left").select(key, F.col(f"{key}_n").alias("n_all"), *tables)
+
+    words = staged(with_tables(words, "word"), "words")
+    total, different, *sent = words.agg(
+        F.coalesce(F.sum("n_all"), F.lit(0)), F.count(F.when(F.col("n_all") > 0, 1)),
+        *[F.coalesce(F.sum(t), F.lit(0)) for t in _SAMPLES],
     ).first()
-    parent = F.when(F.col("n_word") > 0, F.col("sent") - above).otherwise(STRENGTH + above * different) / (STRENGTH + sent)
-    words = words.select(
-        "word", parent.alias("parent"), (F.col("n_word") > 0).alias("known"),
-        F.log10((F.col("n_word") + 0.5) / (total + 0.5 * (different + 1))).cast("float").alias("base"),
+    known = F.col("n_all") > 0
+    parents = [
+        (F.when(known, F.col(t) - above).otherwise(STRENGTH + above * different) / (STRENGTH + all_)).alias(f"parent_{t}")
+        for t, all_ in zip(_SAMPLES, sent, strict=True)
+    ]
+    base = F.log10((F.col("n_all") + 0.5) / (total + 0.5 * (different + 1))).cast("float").alias("base")
+    words = words.select("word", known.alias("known"), base, *parents)
+    backs = [((STRENGTH + discount * F.col(t)) / KEPT).alias(f"back_{t}") for t in _SAMPLES]
+    contexts = with_tables(contexts, "before").select("before", (STRENGTH + F.col("n_all")).alias("all"), *backs)
+
+    mean = sum((F.col(t) for t in _SAMPLES), F.lit(0)) / KEPT
+    own = pairs.where("n < 2").select("before", "word", "n", (F.col("n") * (1 - discount)).alias("own")).union(
+        several.select("before", "word", "n", F.col("n") - discount * mean)
     )
-    own = F.col("n") - discount * F.col("tables")
-    model = (own + (STRENGTH + discount * F.col("open")) * F.col("parent")) / (STRENGTH + F.col("customers"))
-    return _with_values(_with_values(pairs, contexts, "before"), words, "word").select(
+    model = sum((F.col(f"back_{t}") * F.col(f"parent_{t}") for t in _SAMPLES), F.col("own")) / F.col("all")
+    return _with_values(_with_values(own, contexts, "before"), words, "word").select(
         "before", "word", "n", "known", "base", F.log10(model).cast("float").alias("model")
     )
 
@@ -236,12 +330,14 @@ def scored(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "tex
 
     Returns the key, held_out, n_tokens, n_known (tokens that training has), train_tokens,
     base_score (the log10 probability under word counts with a half added to each, one
-    more word standing for all unseen ones) and score (the same under the model).  Repeated
+    more word standing for all unseen ones) and score (that of the text under the model).  Repeated
     rows are each scored, and count in training as often.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key), F.col(text).alias("_text"), F.col(held_out).alias("_held"))
-    top = word_counts(docs.where(~F.col("_held")), "_text").orderBy(F.desc("n"), "word").limit(KNOWN).collect()
+    words = staged(word_counts(docs.where(~F.col("_held")), "_text"), "word-counts")
+    top = words.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
+    spelling, rest = learnt_spelling(words)
     numbers = spark.sparkContext.broadcast(WordNumbers((bytes(r["word"]), i) for i, r in enumerate(top)))
     pairs = staged(pair_counts(docs, numbers), "word-pairs")
     total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -249,7 +345,7 @@ def scored(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "tex
     sent = spark.sparkContext.broadcast(_hot_pairs(scores))
 
     key_type = docs.schema[key].dataType.simpleString()
-    names = ["key", "held_out", "n_tokens", "known", "base", "model", "before", "word"]
+    names = ["key", "held_out", "n_tokens", "known", "base", "model", "before", "word", "spelt"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, *values = sent.value
@@ -263,21 +359,27 @@ def scored(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "tex
                     at[at == len(keys)] = 0
                     hit = keys[at] == wanted if len(keys) else np.zeros(len(at), bool)
                     sums = [float(v[at[hit]].sum(dtype=np.float64)) for v in values]
-                    rows.append((len(word), int(sums[0]), *sums[1:], before[~hit], word[~hit]))
-                types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                    spelt = np.zeros(len(word), np.float32)
+                    rare = np.flatnonzero(word < 0)
+                    if len(rare):
+                        written = words_of(value.as_py())
+                        spelt[rare] = spelling.of([written[i] for i in rare]) - rest
+                    rows.append((len(word), int(sums[0]), *sums[1:], before[~hit], word[~hit], spelt[~hit]))
+                types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), *map(pa.list_, (pa.int64(), pa.int64(), pa.float32()))]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *columns], names)
 
     schema = (
         f"key {key_type}, held_out boolean, n_tokens long, known long, base double, model double, "
-        "before array<long>, word array<long>"
+        "before array<long>, word array<long>, spelt array<float>"
     )
     local = staged(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     joined = (
-        local.select("row", F.inline(F.arrays_zip("before", "word"))).join(scores, ["before", "word"]).groupBy("row")
+        local.select("row", F.inline(F.arrays_zip("before", "word", "spelt"))).join(scores, ["before", "word"]).groupBy("row")
         .agg(
             F.count(F.when(F.col("known"), 1)).alias("more_known"),
-            F.sum("base").alias("more_base"), F.sum("model").alias("more_model"),
+            F.sum("base").alias("more_base"),
+            F.sum(F.col("model") + F.when(F.col("known"), 0.0).otherwise(F.col("spelt"))).alias("more_model"),
         )
     )
     return local.select("row", "key", "held_out", "n_tokens", "known", "base", "model").join(joined, "row", "left").select(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.tables import fresh_scratch_folder
+from meteolake.tables import fresh_scratch_folder, hadoop_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,11 +19,27 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
     Cuts the lineage: a lost executor costs a re-read, not a recomputation.
     """
-    folder = fresh_scratch_folder(df.sparkSession, purpose)
+    return _written(df, fresh_scratch_folder(df.sparkSession, purpose))
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def refined(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]], purpose: str) -> DataFrame:
+    """Applies ``steps`` in turn, each to what the one before has written; only the last result stays on disk."""
+    before = None
+    for step in steps:
+        folder = fresh_scratch_folder(df.sparkSession, purpose)
+        df = _written(step(df), folder)
+        if before:
+            path, fs = hadoop_path(df.sparkSession, before)
+            fs.delete(path, True)
+        before = folder
+    return df
+
+
 _BUCKETS = 1 << 21
 
 

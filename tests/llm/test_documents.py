@@ -255,3 +255,40 @@ def test_language_model_learns_what_follows_each_of_many_words(spark):
     docs = rows(spark, [(k, " ".join(rng.sample(pairs, 300))) for k in range(100)]).selectExpr("*", "doc_id % 10 = 0 as held")
     spread = {r.held_out: r.perplexity for r in pitman_yor.perplexity(pitman_yor.scored(docs, "held")).collect()}
     assert spread[True] < 150
+
+
+def test_nonsense_scores_below_prose(spark):
+    rng = random.Random(12)
+    words = prose(70, 300).split()
+    texts = [(k, " ".join(rng.choices(words, k=80))) for k in range(100)]
+    made_up = [(1000 + k, prose(2000 + k, 80)) for k in range(5)]  # letters at random
+    docs = rows(spark, [*texts, *made_up]).selectExpr("*", "doc_id % 10 = 1 or doc_id >= 1000 as held")
+    each = {r.doc_id: r.score / r.n_tokens for r in pitman_yor.scored(docs, "held").collect()}
+    assert max(each[k] for k, _ in made_up) < min(each[k] for k, _ in texts) - 1
+
+
+def test_seating_follows_its_exact_distribution():
+    import numpy as np
+
+    discount, customers = 0.6, 9
+    for new in (0.05, 0.8, 6.0):
+        ways = {1: 1.0}  # weight of each number of tables, as customers come in
+        for seated in range(1, customers):
+            after = Counter()
+            for tables, weight in ways.items():
+                after[tables] += weight * (seated - discount * tables)
+                after[tables + 1] += weight * new
+            ways = after
+        mean = sum(t * w for t, w in ways.items()) / sum(ways.values())
+        drawn = pitman_yor.seat(np.full(60_000, customers), discount, np.full(60_000, new), np.random.default_rng(5))
+        assert abs(drawn.mean() - mean) < 0.05 * mean
+    mixed = pitman_yor.seat(np.array([1, 500, 2, 1]), discount, np.full(4, 1e9), np.random.default_rng(5))
+    assert mixed.tolist() == [1, 500, 2, 1]
+
+
+def test_spelling_is_learnt_and_shares_what_known_words_leave(spark):
+    words = spark.createDataFrame([(b"anna",), (b"nan",), (b"",)], "word binary")
+    spelling, rest = pitman_yor.learnt_spelling(words)
+    same, near, far, empty = spelling.of([b"anna", b"nana", b"qxzv", b""])
+    assert far < near and rest < 0
+    assert abs(10**rest + 10**same + 10 ** spelling.of([b"nan"])[0] + 10**empty - 1) < 1e-6
