@@ -8,7 +8,7 @@ marks the main blocks; Viterbi decoding finds the best sequence for the whole pa
 
 Scripts, styles and markup never make blocks.  Broken markup is read as browsers do
 in the common cases: block elements end an open paragraph, and what is never closed
-ends with the page.  Null and empty pages have no text.
+ends with the page.  Null and empty pages have no text.  Repeated rows are each extracted.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -25,11 +26,14 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.labelled_pages import labelled_pages
 
+# What follows a tag's name: a quote only groups characters right after an equals sign, and
+# what is never closed takes the rest of the page.
+_REST = r"""(?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?|[^>=])*+(?:>|\Z)"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|textarea|title|svg|iframe|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?/][^>]*>",
+    rf"|<(?P<raw>script|style|template|textarea|title|svg|iframe|select)(?![a-z0-9:-]){_REST}.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>{_REST})"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
@@ -39,6 +43,7 @@ _INLINE = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MAIN, _OTHER = 1, 0
+_LABEL = "data-main"  # the attribute of main elements in labelled pages
 
 
 @dataclass
@@ -52,24 +57,34 @@ class Block:
 def blocks_of(page: str) -> list[Block]:
     """The leaf blocks of a page in order, with their features."""
     out: list[Block] = []
-    open_: list[tuple[str, tuple[str, ...], bool]] = []  # tag, features, labelled as main
+    open_: list[tuple[str, tuple[str, ...], str]] = []  # tag, features, nearest block element
+    tags: Counter[str] = Counter()  # of what is open
+    named: Counter[str] = Counter()
     pieces: list[str] = []
-    linked = in_link = 0
+    linked = 0
+
+    def leave() -> None:
+        tag, names, _ = open_.pop()
+        tags[tag] -= 1
+        for name in names:
+            named[name] -= 1
+            if not named[name]:
+                del named[name]
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            around = {f for _, names, _ in open_ for f in names}
-            nearest = next((tag for tag, _, _ in reversed(open_) if tag not in _INLINE), "none")
+            around = set(named) - {_LABEL}
+            nearest = open_[-1][2] if open_ else "none"
             share = linked / len(text)
             words = text.count(" ") + 1
             around |= {
                 f"in {nearest}", f"length {min(6, int(math.log2(words + 1)))}", f"links {min(4, int(share * 4))}",
                 f"ends {'stop' if text[-1] in '.!?:;…»”' else 'open'}", f"sign {'©' in text}", "any",
             }
-            out.append(Block(text, sorted(around), any(main for _, _, main in open_), linked))
+            out.append(Block(text, sorted(around), _LABEL in named, linked))
         linked = 0
 
     at = 0
@@ -78,7 +93,7 @@ def blocks_of(page: str) -> list[Block]:
         at = found.end()
         if between:
             pieces.append(between)
-            linked += len(between) * (in_link > 0)
+            linked += len(between) * (tags["a"] > 0)
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
@@ -87,21 +102,25 @@ def blocks_of(page: str) -> list[Block]:
         if tag not in _INLINE:
             close()
         if found["end"]:
-            for k in range(len(open_) - 1, -1, -1):
-                if open_[k][0] == tag:
-                    del open_[k:]
-                    break
+            if tags[tag]:
+                while open_[-1][0] != tag:
+                    leave()
+                leave()
         elif tag not in _EMPTY:
-            if tag not in _INLINE and any(t == "p" for t, _, _ in open_):
-                del open_[next(k for k, o in enumerate(open_) if o[0] == "p") :]
+            while tag not in _INLINE and tags["p"]:
+                leave()
             if tag == "li" and open_ and open_[-1][0] == "li":
-                open_.pop()
+                leave()
             names = [f"<{tag}>"] if tag not in _INLINE else []
             for groups in _NAMES.findall(found["rest"]):
                 for word in re.split(r"[^a-z]+", "".join(groups).lower()):
                     names += [f"named {word}", f"named {word[:4]}..."] if word else []
-            open_.append((tag, tuple(names), "data-main" in found["rest"]))
-        in_link = sum(t == "a" for t, _, _ in open_)
+            if _LABEL in found["rest"]:
+                names.append(_LABEL)
+            outer = open_[-1][2] if open_ else "none"
+            open_.append((tag, tuple(names), outer if tag in _INLINE else tag))
+            tags[tag] += 1
+            named.update(names)
     pieces.append(page[at:])
     close()
     return out

@@ -31,6 +31,25 @@ def test_main_text_of_odd_pages(spark):
     assert html_text.extract(pages).count() == 5 and html_text.extract(pages.limit(0)).count() == 0
 
 
+def test_broken_markup_is_read_as_browsers_do():
+    def texts(page):
+        return [b.text for b in html_text.blocks_of(page)]
+
+    assert texts("<p title=it's>One's own.</p><p>Two 'quoted' words.</p>") == ["One's own.", "Two 'quoted' words."]
+    assert texts('<p>Up to seven. <a href="x') == ["Up to seven."]
+    assert texts("<p title='a > b'>One</p><p x = \"</p>\">Two</p><p a'b>Three") == ["One", "Two", "Three"]
+    assert texts("2 < 3 <p>and <b>4</b></i> > 3") == ["2 < 3", "and 4 > 3"]
+
+
+def test_time_grows_with_the_page():
+    import time
+
+    start = time.monotonic()
+    for page in ('<a b="' * 60_000, "<div>x" * 60_000, "<b>" * 60_000 + "</i><p>x" * 30_000, "<script" * 60_000, "<!" * 100_000):
+        html_text.blocks_of(page)
+    assert time.monotonic() - start < 30
+
+
 def test_addresses_are_judged_by_list_and_by_mined_words(spark):
     labelled = spark.createDataFrame(
         [(f"http://{'bad-shop' if k % 3 == 0 else 'fine'}.example.org/{k}", k % 3 == 0) for k in range(150)] + [(None, True), ("x", None)],
