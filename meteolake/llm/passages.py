@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.staging import prefiltered, staged
 
-_SENTENCE = re.compile(r"[^\n.!?]*[^\s.!?][^\n.!?]*[.!?]*")
+_SENTENCE = re.compile(r"[^\n.!?]++[.!?]*+")
 _WORD = re.compile(r"\w+")
 _FLUSH_ROWS = 100_000
 
@@ -78,10 +78,24 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     )
 
 
-def without_passages(text: str, spans: list[tuple[int, int]]) -> str:
-    """``text`` without these spans."""
-    out, at = [], 0
-    for start, end in sorted(spans):
-        out.append(text[at:start])
-        at = max(at, end)
-    return "".join(out) + text[at:]
+def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
+    """``docs`` without the passages that an earlier place has already.
+
+    A column ``kept_spans`` (replaced if there is one) lists what stays of each text, as start
+    and end in the original; a null text has none.  Texts that lose everything are left empty.
+    """
+    gone = (
+        repeated_passages(docs, key, text, min_words).groupBy(F.col("doc").alias("_doc"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_gone"))
+    )
+    nothing = F.array().cast("array<int>")
+    starts, ends = (F.coalesce(F.col("_gone")[side], nothing) for side in ("start", "end"))
+    # What stays lies between the end of one passage and the start of the next.
+    between = F.arrays_zip(
+        F.concat(F.array(F.lit(0)), ends).alias("start"), F.concat(starts, F.array(F.length(text))).alias("end")
+    )
+    spans = F.when(F.col(text).isNotNull(), F.filter(between, lambda s: s["start"] < s["end"]))
+    pieces = F.transform("kept_spans", lambda s: F.substring(F.col(text), s["start"] + 1, s["end"] - s["start"]))
+    kept = docs.drop("kept_spans").join(gone, F.col(key) == F.col("_doc"), "left").withColumn("kept_spans", spans)
+    shortened = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(pieces, ""))
+    return kept.withColumn(text, shortened).select(*[c for c in docs.columns if c != "kept_spans"], "kept_spans")

@@ -171,7 +171,11 @@ def test_repeated_passages_are_found_inside_lines(spark):
     (found,) = passages.repeated_passages(rows(spark, docs)).where("doc >= 40").collect()
     text = dict(docs)[41]
     assert (found.doc, found.first_doc, text[found.start : found.end].strip()) == (41, 40, passage)
-    assert passages.without_passages(text, [(found.start, found.end)]).split() == text.replace(passage, "").split()
+    kept = {r.doc_id: r for r in passages.without_repeated_passages(rows(spark, docs)).where("doc_id != 7").collect()}
+    assert kept[41].text.split() == text.replace(passage, "").split()
+    assert "".join(text[s.start : s.end] for s in kept[41].kept_spans) == kept[41].text
+    assert kept[40].text == dict(docs)[40] and (kept[1].text, kept[1].kept_spans) == (None, None)
+    assert passages.without_repeated_passages(rows(spark, [])).count() == 0
     assert passages.repeated_passages(rows(spark, [])).count() == 0
 
 
