@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.functions.clock import utc_date
+from meteolake.jobs.appends import stage
 from meteolake.sources.csv import read_snapshot, write_snapshot
 from meteolake.tables import (
     CITIES,
     CONDITIONS,
+    KEYS,
     MEASUREMENTS,
     MEASUREMENTS_SCHEMA,
     RAW_READINGS,
@@ -113,6 +115,67 @@ def partition_measurements(spark: SparkSession, source, target: str | None = Non
     return spark.read.schema(PARTITIONED_MEASUREMENTS_SCHEMA).parquet(t.path(MEASUREMENTS))
 
 
+def _place(path: str) -> Column:
+    """The sub-folders that a file lies in by its partition's values, such as ``day=1/``."""
+    return F.regexp_extract(path, r"((?:[^/=]+=[^/]*/)*)[^/]*$", 1).alias("place")
+
+
+def _stored_files(spark: SparkSession, folder: str, file_mb: float) -> DataFrame:
+    """For each place of a table: its data files, and how many files of ``file_mb`` megabytes its bytes fill, rounded up."""
+    listed = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        .load(folder).select(_place("path"), "length")  # so the files' contents aren't read
+    )
+    full = F.greatest(F.ceil(F.sum("length") / F.lit(file_mb * 1024 * 1024)), F.lit(1))
+    return stage(listed.groupBy("place").agg(F.count(F.lit(1)).alias("files"), full.alias("allowed")))
+
+
+def _total(files: DataFrame, column: str) -> int:
+    return int(files.agg(F.sum(column)).first()[0] or 0)
+
+
+def _dealt(rows: DataFrame, files: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
+    """Rows dealt so that each place gets at most as many files as it may have; and the partition columns."""
+    folders = [part.split("=")[0] for part in files.first()["place"].split("/") if part]
+    n_files = _total(files, "allowed")
+    if not folders:  # in order of the key, so that filters on it skip files
+        return (rows.repartitionByRange(n_files, key) if n_files > 1 else rows.coalesce(1)), []
+    share = F.pmod(F.xxhash64(key), F.coalesce("allowed", F.lit(1))).alias("_share")
+    placed = rows.select("*", _place("_metadata.file_path")).join(files.select("place", "allowed"), "place", "left")
+    return placed.select(*rows.columns, "place", share).repartition(n_files, "place", "_share").select(*rows.columns), folders
+
+
+def compact_tables(spark: SparkSession, warehouse: str, file_mb: float = 64) -> DataFrame:
+    """Rewrites the stored tables, which many appends left in small files, into files of about ``file_mb`` megabytes.
+
+    Returns for each table its rows, and its data files before and after.  Rows, types and
+    partitions stay.  A table, or each partition of one, gets at most one file for every
+    ``file_mb`` megabytes, rounded up; tables that have no more are left alone.  All new
+    files are written and their rows counted before readers find any of them, so a run that
+    stops changes nothing and can be repeated.  Nothing may be appended meanwhile.
+    """
+    t = Tables(spark, root=warehouse)
+    listing, ready = [], {}
+    for name in STAR_TABLES:
+        folder = t.path(name)
+        if not has_data_files(spark, folder):
+            listing.append((name, 0, 0, 0))
+            continue
+        rows = spark.read.parquet(folder)
+        n_rows, files = rows.count(), _stored_files(spark, folder, file_mb)
+        before = _total(files, "files")
+        # Fewer files take less space, so new ones can still be too many for what they hold: then once more.
+        while not files.where("files > allowed").isEmpty():
+            ready[name] = t.prepare(name, *_dealt(rows, files, KEYS[name]))
+            if t.prepared(name, ready[name]).count() != n_rows:
+                raise RuntimeError(f"the new files of {name} don't hold all its rows; no table was replaced")
+            files = _stored_files(spark, f"{t.root}/{name}.versions/{ready[name]}", file_mb)
+        listing.append((name, n_rows, before, _total(files, "files")))
+    for name, number in ready.items():
+        t.publish(name, number)
+    return spark.createDataFrame(listing, "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
+
 def replace_tables(
     t: Tables, rows: dict[str, DataFrame], expected: dict[str, int] | None = None, partition_by: dict[str, str] | None = None
 ) -> dict[str, int]:

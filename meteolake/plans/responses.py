@@ -13,10 +13,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteolake.functions.clock import epoch_seconds_to_utc, seconds_between, utc_hour
 from meteolake.operators.sequence import with_global_position
-from meteolake.tables import API_RESPONSES, POLL_TARGETS, RAW_READINGS, RAW_READINGS_SCHEMA, Tables
+from meteolake.tables import API_RESPONSES, POLL_TARGETS, RAW_READINGS, RAW_READINGS_SCHEMA, Tables, scratch_root
 
 # Reasons a response is rejected, in the order they are tested.
 REASONS = [
@@ -238,6 +239,88 @@ def daily_precipitation(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def _copied_fields() -> list[str]:
+    """Paths of the payload fields that become columns of the reading log."""
+
+    def leaves(struct: T.StructType, prefix: str = "") -> list[str]:
+        found = []
+        for field in struct.fields:
+            inner = field.dataType
+            found += leaves(inner, f"{prefix}{field.name}.") if isinstance(inner, T.StructType) else [prefix + field.name]
+        return found
+
+    known = leaves(T.StructType.fromDDL(PAYLOAD_DDL))
+    return [f for f in known if f not in ("weather", "_corrupt")] + [f"weather[].{f}" for f in ("id", "main", "description", "icon")]
+
+
+def _opened(field: Column) -> Column:
+    """The members of an object, the elements of an array, or the field itself, each with its path."""
+    path, value, kind = field["path"], field["value"], F.schema_of_variant(field["value"])
+    members = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+    return (
+        F.when(kind.startswith("OBJECT"), F.transform(members, lambda m: F.struct(
+            F.concat_ws(".", path, m["key"]).alias("path"), m["value"].alias("value")
+        )))
+        .when(kind.startswith("ARRAY"), F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda v: F.struct(
+            F.concat(path, F.lit("[]")).alias("path"), v.alias("value")
+        )))
+        .otherwise(F.array(field))
+    )
+
+
+_LEVELS = 6  # opened at a time: more make a plan too deep for Spark
+
+
+def _json_type(value: Column) -> Column:
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return (
+        F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+        .when(kind.rlike("^(OBJECT|ARRAY)"), "nested").otherwise("number")
+    )
+
+
+def payload_fields(spark: SparkSession, source) -> DataFrame:
+    """Every field that the service sends, by JSON type: how many responses have it, since when and until when.
+
+    A field is a place in the payload that holds a text, number, boolean or null; its path joins
+    the keys by dots, with ``[]`` after an array's.  ``kept`` tells whether the reading log has it.
+    All successful responses with one complete JSON object count, be they ingested or not.
+
+    Payloads are opened level by level inside each row, so only the names and types of a
+    response's fields leave it.  What is nested deeper than the levels opened at a time is kept
+    and opened further.
+    """
+    responses = Tables.of(spark, source).read(API_RESPONSES).where("status_code = 200").dropDuplicates(["response_id"])
+    # What follows a complete value shows only when the body stands inside an object of ours.
+    whole = responses.select("fetched_at", F.expr("""try_parse_json(concat('{"b":', body, ',"end":1}'))""").alias("_w")).where(
+        F.map_keys(F.try_variant_get("_w", "$", "map<string, variant>")) == F.array(F.lit("b"), F.lit("end"))
+    )
+    body = F.try_variant_get("_w", "$.b", "variant")
+    objects = whole.select("fetched_at", body.alias("_b")).where(F.schema_of_variant("_b").startswith("OBJECT"))
+
+    scratch_root(spark)
+    root = F.struct(F.lit(None).cast("string").alias("path"), F.col("_b").alias("value"))
+    opened = objects.select("fetched_at", F.array(root).alias("fields"))
+    while True:
+        fields = F.col("fields")
+        for _ in range(_LEVELS):
+            fields = F.flatten(F.transform(fields, _opened))
+        opened = opened.select("fetched_at", fields.alias("fields"))
+        kinds = F.array_distinct(F.transform("fields", lambda f: F.struct(f["path"].alias("field"), _json_type(f["value"]).alias("json_type"))))
+        found = (
+            opened.select("fetched_at", F.explode(kinds).alias("f"))
+            .groupBy("f.field", "f.json_type")
+            .agg(
+                F.count(F.lit(1)).alias("responses"),
+                F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"),
+            )
+            .checkpoint(eager=True)
+        )
+        if found.where("json_type = 'nested'").isEmpty():
+            return found.withColumn("kept", F.col("field").isin(_copied_fields()))
+        opened = opened.checkpoint(eager=True)
+
+
 def poll_coverage(spark: SparkSession, source) -> DataFrame:
     """Per request target: responses stored, succeeded, failed, and the last success."""
     t = Tables.of(spark, source)

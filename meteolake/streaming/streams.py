@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from meteolake.functions.clock import utc_hour
 from meteolake.jobs.ingest import ingest
 from meteolake.jobs.star import load_star
+from meteolake.operators.sequences import numbered_runs, with_neighbours
 from meteolake.tables import (
     API_RESPONSES,
     API_RESPONSES_SCHEMA,
@@ -162,6 +163,37 @@ def stream_current_conditions(spark: SparkSession, source, files_per_batch: int
     return best.select("city_id", *[F.col(f"latest.{c}").alias(c) for c in CURRENT_COLUMNS])
 
 
+STORMY = ["Thunderstorm", "Squall", "Tornado"]
+
+
+def stream_storm_episodes(
+    spark: SparkSession, source, wind: float = 17.2, gap: str = "3 hours", files_per_batch: int | None = None
+) -> DataFrame:
+    """Each city's storms, from their first to their last stormy reading, from the streamed log.
+
+    A reading is stormy if its wind reaches ``wind`` m/s or its condition group says so.  A
+    storm lasts as long as each stormy reading follows the one before by less than ``gap``.
+    Batches keep one row for each city and time with a stormy reading, so late ones find their
+    place and can join two storms.  Storms are then found in ranges of equal size.
+    """
+
+    def partials(batch: DataFrame) -> DataFrame:
+        stormy = (F.col("wind_speed") >= wind) | F.col("weather_main").isin(STORMY)
+        return (
+            batch.where(F.col("city_id").isNotNull() & F.col("dt").isNotNull() & stormy)
+            .groupBy("city_id", "dt").agg(F.count(F.lit(1)).alias("readings"), F.max("wind_speed").alias("max_wind"))
+        )
+
+    folder = _stream_partials(spark, source, RAW_READINGS, RAW_READINGS_SCHEMA, partials, "storms", files_per_batch)
+    p = _read_partials(spark, folder, "city_id bigint, dt timestamp_ntz, readings bigint, max_wind double")
+    merged = p.groupBy("city_id", "dt").agg(F.sum("readings").alias("readings"), F.max("max_wind").alias("max_wind"))
+    placed = with_neighbours(merged, "city_id", ["dt"], ["dt"])
+    starts = F.col("previous").isNull() | (F.col("dt") - F.col("previous.dt") >= F.expr(f"INTERVAL {gap}"))
+    return numbered_runs(placed, "city_id", ["dt"], starts).groupBy("city_id", "run").agg(
+        F.min("dt").alias("started_at"), F.max("dt").alias("ended_at"), F.sum("readings").alias("readings"), F.max("max_wind").alias("max_wind")
+    ).drop("run")
+
+
 def stream_poll_failures(spark: SparkSession, source, files_per_batch: int | None = None) -> DataFrame:
     """Polls and failed polls per request target and UTC hour; a response counts once."""
 

@@ -216,7 +216,7 @@ class Tables:
     def exists(self, name: str) -> bool:
         return name in self.frames or bool(self.parts(name))
 
-    def prepare(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+    def prepare(self, name: str, rows: DataFrame, partition_by: str | list[str] | None = None) -> int:
         """Writes ``rows`` as a version of the table that nobody reads yet; returns its number."""
         if not self.root:
             raise ValueError("these tables have no writable root")

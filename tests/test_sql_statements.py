@@ -2,11 +2,11 @@
 
 import pytest
 
-from meteolake.plans import approx, loads, quality, reports, responses, timeseries
+from meteolake.plans import approx, loads, maps, quality, reports, responses, timeseries
 from meteolake.plans.sql import all_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
-MODULES = [reports, quality, loads, timeseries, responses, approx]
+MODULES = [reports, quality, loads, timeseries, responses, approx, maps]
 
 
 def plan_function(name):

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,36 @@ def test_a_failure_before_the_switch_leaves_the_old_tables(spark, workdir):
     assert t.read(CITIES).count() == 2
 
 
+def test_compacted_tables_keep_rows_and_partitions_in_fewer_files(spark, base, workdir):
+    def appended(table, name, **options):
+        for i in range(5):
+            part = table.where(F.pmod(F.col(table.columns[0]), F.lit(5)) == i).repartition(2)
+            part.write.mode("append").parquet(f"{workdir}/{name}.parquet", **options)
+
+    given = Tables(spark, root=base)
+    rows = {name: given.read(name) for name in (RAW_READINGS, CITIES, CONDITIONS, MEASUREMENTS)}
+    rows[MEASUREMENTS] = rows[MEASUREMENTS].withColumn("dt_date", F.when(F.day("dt") < 9, F.trunc("dt", "month")))
+    for name, table in rows.items():
+        appended(table, name, partitionBy="dt_date" if name == MEASUREMENTS else None)
+    t = Tables(spark, root=workdir)
+    schemas = {name: t.read(name).schema for name in rows}
+    megabytes = 0.03
+    first = {r.table_name: r for r in storage.compact_tables(spark, workdir, megabytes).collect()}
+    for name, table in rows.items():
+        assert t.read(name).schema == schemas[name]
+        assert bag(t.read(name).select(*table.columns)) == bag(table), name
+        assert first[name].row_count == table.count() and first[name].files_after < first[name].files_before
+        files = defaultdict(list)
+        for path in Path(t.path(name)).rglob("*.parquet"):
+            files[path.parent].append(path.stat().st_size)
+        assert all(len(sizes) <= math.ceil(sum(sizes) / (megabytes * 2**20)) for sizes in files.values()), name
+        assert sum(map(len, files.values())) == first[name].files_after
+        assert len(files) == (table.select("dt_date").distinct().count() if name == MEASUREMENTS else 1)
+    assert first[RAW_READINGS].files_after > 1
+    second = storage.compact_tables(spark, workdir, megabytes).collect()
+    assert all(r.files_before == r.files_after == first[r.table_name].files_after for r in second)
+
+
 def test_loads_start_from_their_mark_but_find_late_readings(spark, base, workdir):
     log = spark.read.parquet(f"{base}/raw_readings.parquet")
     late, newest = (log.agg(f("measurement_id")).first()[0] for f in (F.min, F.max))

@@ -1,6 +1,7 @@
 """Streams end with the same results as the batch queries, across several micro-batches."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,20 @@ def test_condition_counts_stream(spark, split_log):
     assert bag(got) == bag(raw.groupBy("city_id", "weather_main").agg(F.count(F.lit(1)).alias("readings")))
 
 
+def test_storms_match_a_plain_computation(spark, split_log):
+    got = streams.stream_storm_episodes(spark, split_log, wind=9.0, files_per_batch=1)
+    rows = Tables(spark, root=split_log).read(RAW_READINGS).where("city_id IS NOT NULL AND dt IS NOT NULL").collect()
+    stormy = [r for r in rows if (r.wind_speed or 0) >= 9 or r.weather_main in ("Thunderstorm", "Squall", "Tornado")]
+    expected = []
+    for r in sorted(stormy, key=lambda r: (r.city_id, r.dt)):
+        if not expected or expected[-1][0] != r.city_id or r.dt - expected[-1][2] >= timedelta(hours=3):
+            expected.append([r.city_id, r.dt, r.dt, 0, None])
+        last = expected[-1]
+        last[2:] = r.dt, last[3] + 1, max((w for w in (last[4], r.wind_speed) if w is not None), default=None)
+    assert expected and bag(got) == Counter(map(tuple, expected))
+    assert max(e[3] for e in expected) > 1
+
+
 def test_hourly_stats_stream(spark, split_log):
     got = streams.stream_hourly_city_stats(spark, split_log, files_per_batch=1)
     raw = Tables(spark, root=split_log).read(RAW_READINGS).where("city_id IS NOT NULL AND dt IS NOT NULL")
