@@ -1,11 +1,11 @@
 """Token-id files: frequency-ranked ids in a byte-aligned variable-length code.
 
-A token folder holds two Parquet tables.  ``vocabulary`` lists the token ids by
-falling frequency.  ``documents`` has a row for each document, in ascending key
-order over all part files, with the ranks of its tokens: each takes one to four
-bytes in ``data``, and ``control`` has two bits for each with that length less
-one, four tokens to a byte, lowest bits first.  Frequent tokens thus take one
-byte, and numpy decodes a whole document at once from a table of lengths.
+Documents are written in ascending key order over all part files, in blocks of some
+million tokens; each row is a block.  Its ``vocabulary`` lists the token ids by falling
+frequency in the block, and a token is stored as its rank there: in one to four bytes of
+``data``, with two bits of ``control`` for that length less one, four tokens to a byte,
+lowest bits first.  Frequent tokens thus take one byte, and numpy decodes a whole block at
+once from a table of lengths.  Ranking each block on its own lets one pass over the texts do.
 
 A null text counts as empty.  Every document ends with ``end_id``.  Rows of equal
 keys are all kept.  Columns other than the key and the text are not written.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from meteolake.llm.units import UnitEncoder
 
 # Byte lengths of the four tokens that a control byte describes.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
-_FLUSH_BYTES = 8 << 20
+_BLOCK_TOKENS = 2 << 20
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -56,102 +57,85 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_file: str) -> UnitEncoder:
-    """For byte-level BPE tokenizers without normalizer; special tokens' names count as ordinary text.
-
-    The library's merge model is asked for one piece at a time: building whole
-    encodings with their offsets takes four times as long.
-    """
+    """For byte-level BPE tokenizers without normalizer; special tokens' names count as ordinary text."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_file)
     if tokenizer.normalizer is not None or type(tokenizer.pre_tokenizer).__name__ != "ByteLevel":
         raise ValueError("the tokenizer must split texts at byte level and not normalize them")
-    tokenize, letters = tokenizer.model.tokenize, _byte_letters()
-    return UnitEncoder(lambda piece: [t.id for t in tokenize(piece.encode().decode("latin-1").translate(letters))])
-
+    tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab()
+    begins_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+    begins_with_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
-def _byte_letters() -> dict[int, int]:
-    """The printable character by which byte-level vocabularies write each byte that has none of its own."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    return {byte: 0x100 + k for k, byte in enumerate(b for b in range(256) if b not in printable)}
-
-
-def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[object, np.ndarray]]:
-    end = np.array([end_id], "<u4").tobytes()
-    encoder = _encoder(tokenizer)
-    for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1), strict=True):
-            yield key.as_py(), np.frombuffer(encoder.ids(text.as_py() or "") + end, "<u4")
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def words(parts: list[str]) -> list[bytes]:
+        """Encodes all parts as one text, and cuts its ids where a space begins."""
+        found = np.array(ids("".join(parts)), "<u4")
+        cuts = [*(4 * np.flatnonzero(begins_with_space[found])).tolist(), 4 * len(found)]
+        data = found.tobytes()
+        return [data[a:b] for a, b in pairwise(cuts)]
 
-def token_counts(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
-    """How often each token id occurs in the second column of ``docs``: (token_id, n)."""
+    return UnitEncoder(ids, merge_words=words)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, np.int64)
-        for _, ids in _tokenized(batches, tokenizer, end_id):
-            if len(total) <= (top := int(ids.max())):
-                total = np.pad(total, (0, max(top + 1, 2 * len(total)) - len(total)))
-            if len(ids) < len(total) // 8:
-                np.add.at(total, ids, 1)
-            else:
-                total += np.bincount(ids, minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["token_id", "n"])
 
-    return docs.mapInArrow(count, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
+def _block(keys: list, lengths: list[int], tokens: bytes, before: int) -> dict:
+    ids = np.frombuffer(tokens, "<u4")
+    counts = np.bincount(ids)
+    vocabulary = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank_of = np.zeros(len(counts), "<u4")
+    rank_of[vocabulary] = np.arange(len(vocabulary))
+    control, data = encode_ranks(rank_of[ids])
+    return {
+        "before": before, "total": len(ids), "keys": keys, "n_tokens": lengths,
+        "vocabulary": vocabulary.astype("<u4").tobytes(), "control": control, "data": data,
+    }
 
 
 def write_token_files(
     docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, key: str = "doc_id", text: str = "text"
 ) -> None:
-    """Encodes every document and writes the token folder ``path``.
-
-    ``tokenizer`` is the JSON text of a tokenizer.  Its vocabulary bounds what
-    passes through the driver: a count for each token id.  Texts are tokenized
-    twice, once to rank the ids and once to write them, which is cheaper than
-    keeping all ids in between; units seen in the first pass are remembered.
-    """
-    spark = docs.sparkSession
-    docs = docs.select(F.col(key), F.col(text))
-    ranked = sorted((-n, i) for i, n in token_counts(docs, tokenizer, end_id).collect())
-    ids = np.array([i for _, i in ranked] or [end_id], np.int64)
-    spark.createDataFrame(list(enumerate(ids.tolist())), "rank long, token_id long").coalesce(1).write.parquet(
-        f"{path}/vocabulary"
-    )
-    rank_of = np.zeros(int(ids.max()) + 1, "<u4")
-    rank_of[ids] = np.arange(len(ids))
-
+    """Encodes every document and writes the token folder ``path``; ``tokenizer`` is the JSON text of a tokenizer."""
+    end = np.array([end_id], "<u4").tobytes()
     key_type = docs.schema[key].dataType.simpleString()
-    names = ["key", "n_tokens", "control", "data"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [None, pa.int64(), pa.binary(), pa.binary()]
-        rows, size = [], 0
+        encoder = _encoder(tokenizer)
+        before, keys, lengths, tokens = 0, [], [], bytearray()
+        key_arrow = None
 
         def batch() -> pa.RecordBatch:
-            columns = list(zip(*rows, strict=True))
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+            block = _block(keys, lengths, bytes(tokens), before)
+            types = {"keys": pa.list_(key_arrow)}
+            return pa.RecordBatch.from_arrays([pa.array([v], types.get(name)) for name, v in block.items()], list(block))
 
         for batch_in in batches:
-            types[0] = batch_in.schema.types[0]
-            for k, tokens in _tokenized(iter([batch_in]), tokenizer, end_id):
-                control, data = encode_ranks(rank_of[tokens])
-                rows.append((k, len(tokens), control, data))
-                size += len(data)
-                if size > _FLUSH_BYTES:
+            key_arrow = batch_in.schema.types[0]
+            for k, document in zip(batch_in.column(0), batch_in.column(1), strict=True):
+                ids = encoder.ids(document.as_py() or "") + end
+                keys.append(k.as_py())
+                lengths.append(len(ids) // 4)
+                tokens += ids
+                if len(tokens) >= 4 * _BLOCK_TOKENS:
                     yield batch()
-                    rows, size = [], 0
-        if rows:
+                    before += len(tokens) // 4
+                    keys, lengths, tokens = [], [], bytearray()
+        if keys:
             yield batch()
 
     (
-        docs.repartitionByRange(key)
+        docs.select(F.col(key), F.col(text))
+        .repartitionByRange(key)
         .sortWithinPartitions(key)
-        .mapInArrow(encode, f"key {key_type}, n_tokens long, control binary, data binary")
+        .mapInArrow(
+            encode,
+            f"before long, total long, keys array<{key_type}>, n_tokens array<long>, vocabulary binary, control binary, data binary",
+        )
         .withColumn("shard", F.spark_partition_id())
         .write.option("compression", "zstd")
-        .parquet(f"{path}/documents")
+        .parquet(path)
     )
 
 
@@ -162,30 +146,29 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     the unsigned CRC-32 of the decoded ids as little-endian unsigned 32-bit
     integers.  Documents of equal keys follow one another in no promised order.
     """
-    vocabulary = spark.read.parquet(f"{path}/vocabulary").orderBy("rank").toPandas()["token_id"].to_numpy("<u4")
-    files = spark.read.parquet(f"{path}/documents")
-    key_type = files.schema["key"].dataType.simpleString()
+    files = spark.read.parquet(path)
+    key_type = files.schema["keys"].dataType.elementType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shard, key, n, control, data = (batch.column(c) for c in ("shard", "key", "n_tokens", "control", "data"))
-            sums = [
-                zlib.crc32(vocabulary[decode_ranks(c.as_py(), d.as_py(), k.as_py())].tobytes())
-                for c, d, k in zip(control, data, n, strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [shard, key, n, pa.array(sums, pa.int64())], ["shard", "key", "n_tokens", "ids_crc32"]
-            )
-
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each part file
+            for row in range(batch.num_rows):
+                shard, before, total, keys, lengths, *coded = (batch.column(i)[row] for i in range(8))
+                vocabulary, control, data = (c.as_py() for c in coded)
+                ids = np.frombuffer(vocabulary, "<u4")[decode_ranks(control, data, total.as_py())]
+                n = lengths.values.to_numpy()
+                ends = np.cumsum(n)
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip((ends - n).tolist(), ends.tolist(), strict=True)]
+                columns = [pa.array([shard.as_py()] * len(n), pa.int32()), keys.values, pa.array(before.as_py() + ends - n), lengths.values]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(sums, pa.int64())], ["shard", "key", "inside", "n_tokens", "ids_crc32"])
+
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row for each part file
     offsets = (
-        files.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
-        .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+        files.groupBy("shard").agg(F.sum("total").alias("n"))
+        .select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
     )
-    within = Window.partitionBy("shard").orderBy("key", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        files.mapInArrow(decode, f"shard int, key {key_type}, n_tokens long, ids_crc32 long")
-        .withColumn("inside", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
+        files.select("shard", "before", "total", "keys", "n_tokens", "vocabulary", "control", "data")
+        .mapInArrow(decode, f"shard int, key {key_type}, inside long, n_tokens long, ids_crc32 long")
         .join(offsets, "shard")
-        .select("key", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
+        .select("key", (F.col("earlier") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
     )

@@ -14,6 +14,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # A space with white space on its left, and white space or nothing on its right, may
 # lie inside one run that a tokenizer treats as a whole.
 _INSIDE_A_RUN = re.compile(r"\s (?:\s|\Z)")
+_WHITE = re.compile(r"\s")
 _RUN_STARTS = re.compile(r"(?<=\S)(?= )")
 
 
@@ -24,10 +25,19 @@ class UnitEncoder:
     follows it, so a text can be cut before such spaces and its parts encoded on
     their own.  ``merge`` gives the ids of one piece of the pattern.  At most
     ``capacity`` parts, and a fifth as many pieces, are remembered between texts.
+    ``merge_words``, if given, does the same for many parts at once: each is a space and
+    then no more white space.
     """
 
-    def __init__(self, merge: Callable[[str], Sequence[int]], pattern: str = SPLIT_PATTERN, capacity: int = 600_000):
+    def __init__(
+        self,
+        merge: Callable[[str], Sequence[int]],
+        pattern: str = SPLIT_PATTERN,
+        capacity: int = 600_000,
+        merge_words: Callable[[Sequence[str]], list[bytes]] | None = None,
+    ):
         self._merge = merge
+        self._merge_words = merge_words
         self._find = regex.compile(pattern).findall
         self._capacity = capacity
         self._spaced: dict[str, bytes] = {}  # keyed without the leading space
@@ -58,7 +68,12 @@ class UnitEncoder:
         head = b"".join(self._encode([first])) if first else b""
         known = self._spaced
         new = list(set(rest).difference(known))
-        known.update(zip(new, self._encode([" " + p for p in new]), strict=True))
+        others = new
+        if self._merge_words and new:
+            words = [p for p in new if p and not _WHITE.search(p)]
+            known.update(zip(words, self._merge_words([" " + p for p in words]), strict=True))
+            others = [p for p in new if p not in known] if len(words) < len(new) else []
+        known.update(zip(others, self._encode([" " + p for p in others]), strict=True))
         ids = head + b"".join(map(known.__getitem__, rest))
         if len(known) > self._capacity:
             self._passed += len(new)

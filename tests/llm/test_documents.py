@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -63,6 +64,14 @@ def test_encoded_documents_keep_every_row(spark, vocabularies):
         assert row.ids_sha256 == hashlib.sha256(row.ids).hexdigest() and len(row.ids) == 4 * row.n_tokens
 
 
+def test_words_encoded_together_have_the_ids_of_the_library(vocabularies):
+    library = Tokenizer.from_str(vocabularies[0])
+    library.encode_special_tokens = True
+    encoder = token_files._encoder(vocabularies[0])
+    for text in [*random_texts(), "a <|endoftext|> b<|endoftext|>", " ".join(random_texts()), "Ġ Ġa  Ġ"]:
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, workdir, vocabularies):
     library = Tokenizer.from_str(vocabularies[0])
     library.encode_special_tokens = True
