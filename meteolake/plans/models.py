@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.clock import seconds_between
 from meteolake.operators.sequences import with_neighbours
-from meteolake.tables import CONDITIONS, MEASUREMENTS, RAW_READINGS, Tables
+from meteolake.tables import CONDITIONS, MEASUREMENTS, RAW_READINGS, Tables, fresh_scratch_folder
 
 _FEATURES = ["to_mean", "trend", "rising", "turning"]
 
@@ -44,11 +44,14 @@ def temperature_forecast(spark: SparkSession, source, held_out_days: int = 28) -
     log = Tables.of(spark, source).read(RAW_READINGS).where("city_id IS NOT NULL AND dt IS NOT NULL AND temperature IS NOT NULL")
     first = F.min_by(F.struct("temperature", "timezone"), "measurement_id").alias("first")
     observed = log.groupBy("city_id", "dt").agg(first).select("city_id", "dt", "first.*")
-    placed = with_neighbours(observed, "city_id", ["dt"], ["dt", "temperature"])
-    cut = F.lit(observed.agg(F.max("dt")).first()[0]).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(held_out_days)} DAYS")
+    # Written once, as the means, the model and the forecasts each read it.
+    folder = fresh_scratch_folder(spark, "neighbours")
+    with_neighbours(observed, "city_id", ["dt"], ["dt", "temperature"]).drop("_part").write.parquet(folder)
+    placed = spark.read.parquet(folder)
+    cut = F.lit(placed.agg(F.max("dt")).first()[0]).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(held_out_days)} DAYS")
     learnt = F.col("next.dt") <= cut
     # A city that only reports later is taken to be at its mean.
-    means = placed.where(learnt).groupBy("city_id").agg(F.avg("temperature").alias("mean"))
+    means = placed.where(learnt).groupBy("city_id").agg(F.avg("temperature").alias("mean")).checkpoint(eager=True)
     known = placed.join(means, "city_id", "left").withColumn("mean", F.coalesce("mean", "temperature"))
 
     hours = seconds_between(F.col("dt"), F.col("next.dt")) / 3600

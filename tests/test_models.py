@@ -32,6 +32,11 @@ def test_forecasts_of_stored_readings_beat_no_change(spark, tables_dir):
     assert total > 100 and model < unchanged
 
 
+def test_forecasts_find_the_readings_around_each_one_only_once(spark, tables_dir):
+    plan = temperature_forecast(spark, f"{tables_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+
+
 def test_empty_tables_give_no_rows(spark):
     frames = {RAW_READINGS: RAW_READINGS_SCHEMA, MEASUREMENTS: MEASUREMENTS_SCHEMA, CONDITIONS: CONDITIONS_SCHEMA}
     empty = Tables(spark, frames={name: spark.createDataFrame([], schema) for name, schema in frames.items()})
