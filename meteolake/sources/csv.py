@@ -28,6 +28,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# A file whose fields may span lines is read by one task, so none may grow with the table.
+ROWS_PER_FILE = 250_000
+
 
 def _texts(df: DataFrame, changed) -> DataFrame:
     """Applies ``changed`` to the text columns."""
@@ -38,7 +41,7 @@ def _texts(df: DataFrame, changed) -> DataFrame:
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Writes ``df`` as CSV with a header into ``path``, replacing an earlier snapshot."""
     marked = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-    marked.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    marked.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:

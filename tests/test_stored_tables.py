@@ -31,6 +31,15 @@ def base(tables_dir):
     return f"{tables_dir}/sf0.001"
 
 
+def test_files_of_a_snapshot_do_not_grow_with_the_table(spark, workdir):
+    n = 600_000
+    cities = spark.range(0, n, 1, 1).selectExpr("id AS city_id", "'a' AS city_name", "'1' AS longitude", "'2' AS latitude")
+    write_snapshot(cities, workdir)
+    found = read_snapshot(spark, workdir, CITIES_SCHEMA, strict=True)
+    sizes = [r["count"] for r in found.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == n and max(sizes) <= n // 2
+
+
 def test_facts_appended_to_a_layer_by_date_are_read_and_loaded_once(spark, base, workdir):
     star.refresh_star_schema(spark, base, target=workdir)
     storage.partition_measurements(spark, Tables(spark, root=workdir, base=base))
