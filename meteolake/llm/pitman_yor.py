@@ -8,112 +8,104 @@ sends one customer to the parent.  Seating is sampled by Gibbs sweeps: the custo
 pair of words are seated anew given all others.  Probabilities are averaged over the last
 sweeps.
 
-The counts of word pairs are a table that grows with the corpus.  Words have numbers:
-the ``KNOWN`` most frequent ones their rank, all others a negative hash.  What belongs
-to a frequent word is broadcast and never gathers its rows in one task; what belongs to
-the others is joined.
+The counts of word pairs are a table that grows with the corpus.  It is dealt into parts,
+each pair by the rarer of its words: a word has few partners that are more frequent
+than itself, so no part gathers much more than others.  Rows hold many pairs at once, as
+packed arrays.  Before each sweep, the parts add up the tables of each word, wherever its
+pairs are.  Texts are read in blocks; each asks for its different pairs once.
 
 A null text counts as empty and has one token, its end.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import pickle
 from collections.abc import Iterator
-from functools import partial
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.llm.staging import refined, staged
+from meteolake.llm.staging import staged
 
-KNOWN = 1 << 17  # the most frequent words, whose numbers every task holds
-START = KNOWN  # stands before the first word
-HOT = 1 << 20  # at most so many frequent pairs have their scores in every task
+KNOWN = 1 << 18  # the most frequent words, whose numbers every task holds
+START = 0  # stands before the first word
 STRENGTH = 1.0
 SWEEPS, KEPT, DRAFTS = 6, 4, 3  # the last sweeps are kept
-_SAMPLES = [f"t{k}" for k in range(KEPT)]
-_END = b""
-_FLUSH_WORDS = 500_000
-_FLUSH_PAIRS = 1 << 20
+_EXACT = 24  # up to so many customers are seated by the exact distribution
+_BLOCK_BYTES = 12_000_000
+_PART_PAIRS = 1 << 21
+_PACKED = "target long, source long, data binary"
+_PAIRS, _WORDS = -1, -2  # sources of what a part keeps for itself
+
+
+def packed(**arrays: np.ndarray) -> bytes:
+    """Arrays as compressed bytes, the first byte of all values before the second ones: high bytes are mostly alike."""
+    split = {
+        k: (a.dtype.str, a.shape, np.ascontiguousarray(a).reshape(a.size).view(np.uint8).reshape(a.size, a.itemsize).T.tobytes())
+        for k, a in arrays.items()
+    }
+    raw = pickle.dumps(split, protocol=5)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> dict[str, np.ndarray]:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    found = {}
+    for name, (kind, shape, planes) in pickle.loads(raw).items():
+        size = np.dtype(kind).itemsize
+        values = np.frombuffer(planes, np.uint8).reshape(size, len(planes) // size).T
+        found[name] = np.ascontiguousarray(values).reshape(-1).view(kind).reshape(shape)
+    return found
+
+
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """Words between white space, A-Z in lower case, and the end of each text, which is the empty word."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", "\n")))
+
 
+def _blocks(batches: Iterator[pa.RecordBatch], most: int = _BLOCK_BYTES) -> Iterator[pa.Table]:
+    """The rows in blocks of about ``most`` bytes of text."""
+    held, size = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            held.append(batch.slice(start, 500))
+            size += pc.sum(pc.binary_length(held[-1]["_text"])).as_py() or 0
+            if size > most:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between white space, A-Z in lower case, and the end."""
-    return [*(text or "").encode().lower().split(), _END]
+
+def _encoded(block: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The number of tokens of each text, the different words, and which of them each token is."""
+    lists = words_of(block["_text"].chunk(0))
+    words = lists.flatten().dictionary_encode()
+    return pc.list_value_length(lists).to_numpy(), words.dictionary.cast(pa.binary()), words.indices.to_numpy()
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """How often each word occurs: (word, n); the end is the empty word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
+        for block in _blocks(batches, 2 * _BLOCK_BYTES):
+            _, words, found = _encoded(block)
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(found, minlength=len(words)))], ["word", "n"])
 
-        for batch in batches:
-            for value in batch.column(0):
-                found.update(words_of(value.as_py()))
-                if len(found) > _FLUSH_WORDS:
-                    yield rows()
-                    found.clear()
-        yield rows()
-
-    return docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select(F.col(text).alias("_text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class WordNumbers(dict):
-    """The numbers of words: ranks of those it holds, negative hashes of all others."""
+    """The numbers of words: ranks from 1 of those it holds, negative hashes of all others."""
 
     def __missing__(self, word: bytes) -> int:
-        return -1 - (int.from_bytes(blake2b(word, digest_size=8).digest(), "little") >> 1)
-
-    def pairs(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The number before each token, and its own."""
-        words = words_of(text)
-        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return np.concatenate([[START], found[:-1]]), found
-
-
-def pair_counts(docs: DataFrame, numbers) -> DataFrame:
-    """Each pair of neighbours in the columns _text and _held: before, word, and n, how often training has it.
-
-    ``numbers`` is a broadcast of ``WordNumbers``.  Pairs of held-out texts alone are there with n = 0.
-    """
-
-    def rows(held: list[tuple]) -> pa.RecordBatch:
-        before, word, n = (np.concatenate(c) for c in zip(*held, strict=True))
-        order = np.lexsort((word, before))
-        before, word, n = before[order], word[order], n[order]
-        starts = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
-        columns = [before[starts], word[starts], np.add.reduceat(n, starts)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["before", "word", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, waiting = [], 0
-        for batch in batches:
-            for text, held_out in zip(*batch.columns, strict=True):
-                before, word = numbers.value.pairs(text.as_py())
-                held.append((before, word, np.full(len(word), held_out.as_py() is False, np.int64)))
-                waiting += len(word)
-                if waiting > _FLUSH_PAIRS:
-                    yield rows(held)
-                    held, waiting = [], 0
-        if held:
-            yield rows(held)
-
-    found = docs.select("_text", "_held").mapInArrow(count, "before long, word long, n long")
-    return found.groupBy("before", "word").agg(F.sum("n").alias("n"))
-
-
-def _with_values(df: DataFrame, values: DataFrame, key: str) -> DataFrame:
-    """Joins what belongs to each word, for the frequent ones by broadcast."""
-    frequent = df.where(F.col(key) >= 0).join(F.broadcast(values.where(F.col(key) >= 0)), key)
-    return frequent.union(df.where(F.col(key) < 0).join(values.where(F.col(key) < 0), key))
+        return -1 - (int.from_bytes(blake2b(word, digest_size=8).digest(), "little") >> 2)
 
 
 class Spelling:
@@ -165,12 +157,37 @@ def learnt_spelling(words: DataFrame) -> tuple[Spelling, float]:
     return spelling, float(np.log10(1 - known))
 
 
+def _seated_exactly(customers: int, discount: float, new_mass: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Tables of dishes that have so many customers each, drawn from their exact distribution."""
+    ways = np.ones(1)  # weight of 1, 2, ... tables, but for that of the new ones
+    for seated in range(1, customers):
+        ways = np.append(ways * (seated - discount * np.arange(1, seated + 1)), 0) + np.append(0, ways)
+    powers = np.ones((customers, len(new_mass)))
+    np.cumprod(np.broadcast_to(new_mass, (customers - 1, len(new_mass))), axis=0, out=powers[1:])
+    odds = np.cumsum(powers * ways[:, None], axis=0)
+    return 1 + (odds[:-1] < rng.random(len(new_mass)) * odds[-1]).sum(axis=0)
+
+
 def seat(customers: np.ndarray, discount: float, new_mass: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Tables at which the customers of each dish sit, drawn anew given everybody else.
 
-    ``new_mass`` is the weight of a new table for the dish.  Customers come in one by
-    one; once many are seated, the next tenth as many come in together, as the odds hardly
-    move.  As all of them are known to have this dish, an early new table is less likely than
+    ``new_mass`` is the weight of a new table for the dish.
+    """
+    found = np.minimum(customers, 1)
+    for size in range(2, _EXACT + 1):
+        at = np.flatnonzero(customers == size)
+        if len(at):
+            found[at] = _seated_exactly(size, discount, new_mass[at], rng)
+    at = np.flatnonzero(customers > _EXACT)
+    found[at] = _seated_together(customers[at], discount, new_mass[at], rng)
+    return found
+
+
+def _seated_together(customers: np.ndarray, discount: float, new_mass: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Tables of dishes that have many customers.
+
+    They come in one by one; once many are seated, the next tenth as many come in
+    together, as the odds hardly move.  As all of them are known to have this dish, an early new table is less likely than
     its weight says: it leaves less room at the old ones to all who follow.  ``later`` is
     about that factor, and what it misses decides between several drafts.
     """
@@ -201,128 +218,199 @@ def discount_of(once: int, twice: int) -> float:
     return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
 
 
-def _totals(pairs: DataFrame, key: str) -> DataFrame:
-    """For each word before or after others: its customers, and how many pairs training has once."""
-    single = F.count(F.when(F.col("n") == 1, 1)).alias(f"{key}_single")
-    return staged(pairs.groupBy(key).agg(F.sum("n").alias(f"{key}_n"), single, F.count(F.when(F.col("n") > 0, 1)).alias("pairs")), "totals")
+def _part(before: np.ndarray, word: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each pair, by the rarer of its words."""
+    low = np.minimum(before, word)
+    return np.where(low < 0, low, np.maximum(before, word)) % parts
+
+
+def _questions(before: np.ndarray, word: np.ndarray, values: dict[str, np.ndarray], parts: int) -> tuple[list[tuple[int, bytes]], np.ndarray]:
+    """Different pairs for each part, with their values, and the order in which they are there."""
+    part = _part(before, word, parts)
+    order = np.lexsort((before, word, part))
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    columns = {k: v[order] for k, v in {"before": before, "word": word, **values}.items()}
+    asked = [(p, packed(**{k: v[a:b] for k, v in columns.items()})) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+    return asked, order
+
 
+def _merged(questions: pa.Table) -> tuple[np.ndarray, ...]:
+    """The different pairs of all questions: before, word, n, spelt; and which of them each asked one is."""
+    asked = [unpacked(d.as_py()) for d in questions["data"]]
+    before, word, n, spelt = (np.concatenate([a[k] for a in asked]) for k in ("before", "word", "n", "spelt"))
+    order = np.lexsort((before, word))
+    before, word = before[order], word[order]
+    first = np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1]))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(first) - 1
+    starts = np.flatnonzero(first)
+    return before[starts], word[starts], np.add.reduceat(n[order], starts, dtype=np.int64), spelt[order][starts], place
 
-def seated(pairs: DataFrame, contexts: DataFrame, words: DataFrame, discount: float, above: float, seed: int = 1) -> DataFrame:
-    """The pairs that training has more than once, with their tables in each kept sweep: t0, t1, ...
 
-    ``discount`` holds in the restaurants, ``above`` in their parent.  One customer has
-    one table, so no other pairs need sampling; ``contexts`` and ``words`` count them.
+def _ends(before: np.ndarray, word: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of the pairs, those before apart from those after, in the order of the parts that add them up.
+
+    Returns their keys, where each part's begin, and which keys each pair has.
     """
-    alone = contexts.agg(F.coalesce(F.sum("before_single"), F.lit(0))).first()[0]
-    state = pairs.where("n > 1")
-    for key, totals in (("before", contexts), ("word", words)):
-        state = _with_values(state, totals.select(key, f"{key}_single").where(f"{key}_n > {key}_single"), key)
-    columns = ["before", "word", "n", "before_single", "word_single", *_SAMPLES]
-    state = state.select(*columns[:5], *[F.lit(1).cast("long").alias(t) for t in _SAMPLES])
-
-    def sweep(number: int, state: DataFrame) -> DataFrame:
-        last, next_ = (_SAMPLES[k % KEPT] for k in (number - 1, number))
-
-        def rows(held: list[pa.RecordBatch], rng: np.random.Generator) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(held).combine_chunks()
-            own = table[last].to_numpy()  # the pair's customers are all taken out first
-            open_, sent = (
-                np.where(table[key].to_numpy() >= 0, frequent[name][np.maximum(table[key].to_numpy(), 0)], table[name].fill_null(0).to_numpy()) - own
-                for key, name in (("before", "open"), ("word", "sent"))
-            )
-            new = (STRENGTH + discount * open_) * np.maximum(sent - above, 1 - above) / (STRENGTH + total)
-            tables = seat(table["n"].to_numpy(), discount, new, rng)
-            yield from table.set_column(columns.index(next_), next_, pa.array(tables)).select(columns).to_batches()
-
-        def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held, waiting, rng = [], 0, None
-            for batch in batches:
-                if rng is None and batch.num_rows:
-                    first = [batch.column(i)[0].as_py() & 0xFFFFFFFF for i in (0, 1)]
-                    rng = np.random.default_rng([seed, number, *first])
-                held.append(batch)
-                waiting += batch.num_rows
-                if waiting > _FLUSH_PAIRS // 4:
-                    yield from rows(held, rng)
-                    held, waiting = [], 0
-            if waiting:
-                yield from rows(held, rng)
-
-        total = alone + (state.agg(F.sum(last)).first()[0] or 0)
-        frequent = {}
-        for key, name in (("before", "open"), ("word", "sent")):
-            tables = (F.sum(last) + F.first(f"{key}_single")).alias(name)
-            found = state.where(F.col(key) >= 0).groupBy(key).agg(tables).toArrow()
-            frequent[name] = np.zeros(KNOWN + 1, np.int64)
-            frequent[name][found[key].to_numpy()] = found[name].to_numpy()
-            rare = state.where(F.col(key) < 0).groupBy(key).agg(tables)
-            state = state.where(F.col(key) >= 0).withColumn(name, F.lit(None).cast("long")).unionByName(
-                state.where(F.col(key) < 0).join(rare, key)
-            )
-        return state.select(*columns, "open", "sent").mapInArrow(reseat, ", ".join(f"{c} long" for c in columns))
+    keys, ends = np.unique(np.concatenate([2 * before, 2 * word + 1]), return_inverse=True)
+    part = (keys >> 1) % parts
+    order = np.argsort(part, kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    return keys[order], np.searchsorted(part[order], np.arange(parts + 1)), place[ends].reshape(2, -1)
+
+
+def _sums(ends: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return sum(np.bincount(e, values, size) for e in ends).astype(np.int32)
+
+
+def _rows(rows: list[tuple[int, int, bytes]]) -> pa.Table:
+    columns = zip(*rows, strict=True) if rows else ([], [], [])
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["target", "source", "data"])
+
+
+def _sorted_rows(table: pa.Table) -> tuple[int, dict[int, bytes]]:
+    """The part that the rows are for, and what each source sent, in order."""
+    return table["target"][0].as_py(), dict(sorted(zip(table["source"].to_pylist(), table["data"].to_pylist(), strict=True)))
 
-    return refined(staged(state, "seating"), [partial(sweep, k) for k in range(SWEEPS)], "seating")
 
+def answered(questions: DataFrame, parts: int) -> DataFrame:
+    """For each row of pairs that a source asks of a part: known, base (by word counts) and model (after the word before).
 
-def pair_scores(pairs: DataFrame) -> DataFrame:
+    The pairs' n are how often training has them.  Base and model are log10 probabilities.
+    """
+
+    def open_(table: pa.Table) -> pa.Table:
+        """What stays the same in all sweeps: the pairs to be seated, and what each part has of the words that another adds up."""
+        part = table["target"][0].as_py()
+        before, word, n, *_ = _merged(table)
+        keys, cuts, ends = _ends(before, word, parts)
+        customers, tables = (_sums(ends, v, len(keys)) for v in (n, n > 0))
+        several, counts = n > 1, np.array([(n == 1).sum(), (n == 2).sum()])
+        return _rows([(part, _PAIRS, packed(ends=ends[:, several], n=n[several], cuts=cuts))] + [
+            (p, part, packed(keys=keys[a:b], customers=customers[a:b], tables=tables[a:b], counts=counts))
+            for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
+        ])
+
+    def add_up(swept: int):
+        """Adds up the tables of each word and tells all parts that have pairs with it."""
+
+        def add(opened: pa.Table, state: pa.Table | None = None) -> pa.Table:
+            part, rows = _sorted_rows(opened)
+            rows.pop(_PAIRS, None)
+            parted = {source: unpacked(data) for source, data in rows.items()}
+            keys, place = np.unique(np.concatenate([s["keys"] for s in parted.values()]), return_inverse=True)
+            customers, first = (
+                np.bincount(place, np.concatenate([s[k] for s in parted.values()]), len(keys)).astype(np.int64) for k in ("customers", "tables")
+            )
+            after, tables, found = keys % 2 == 1, first, []
+            told = {"facts": np.array([customers[after].sum(), *(v.sum() for v in (first[after] > 0, first[after] == 1, first[after] == 2))])}
+            told["counts"] = sum(s["counts"] for s in parted.values())
+            samples = np.zeros((0, len(keys)), np.int32)
+            if state:
+                _, sent = _sorted_rows(state)
+                if pairs := sent.pop(_PAIRS, None):
+                    found.append((part, _PAIRS, pairs))
+                if kept := sent.pop(_WORDS, None):
+                    samples = unpacked(kept)["samples"]
+                tables = first + np.bincount(place, np.concatenate([unpacked(d)["more"] for d in sent.values()]), len(keys)).astype(np.int64)
+            if swept > SWEEPS - KEPT:
+                samples = np.vstack([samples, tables.astype(np.int32)])
+            news = {"tables": tables[None].astype(np.int32)}
+            if swept == SWEEPS:
+                news = {"tables": samples, "customers": customers[None]}
+            elif len(samples):
+                found.append((part, _WORDS, packed(samples=samples)))
+            told["sent"] = news["tables"][:, after].sum(axis=1)
+            ends = np.cumsum([len(s["keys"]) for s in parted.values()])
+            for source, at in zip(parted, np.split(place, ends[:-1]), strict=True):
+                found.append((source, part, packed(**{k: v[:, at] for k, v in news.items()}, **told)))
+            return _rows(found)
+
+        return add
+
+    def told(rows: dict[int, bytes]) -> tuple[dict[str, np.ndarray], float, float]:
+        """What the parts told about words, the discount of the restaurants and that of their parent."""
+        heard = [unpacked(data) for data in rows.values()]
+        found = {k: np.concatenate([h[k] for h in heard], axis=1) for k in ("tables", "customers") if k in heard[0]}
+        found |= {k: sum(h[k] for h in heard) for k in ("sent", "facts")}
+        return found, discount_of(*heard[0]["counts"].tolist()), discount_of(*found["facts"][2:].tolist())
+
+    def sweep(number: int):
+        def reseat(opened: pa.Table, state: pa.Table) -> pa.Table:
+            part, rows = _sorted_rows(state)
+            words, seating = rows.pop(_WORDS, None), rows.pop(_PAIRS, None)
+            found = [(part, _WORDS, words)] if words else []
+            if pairs := _sorted_rows(opened)[1].get(_PAIRS):
+                pairs = unpacked(pairs)
+                heard, discount, above = told(rows)
+                seating = unpacked(seating) if seating else {"tables": np.ones(len(pairs["n"]), np.int32), "total": np.zeros(len(pairs["n"]), np.int32)}
+                own = seating["tables"]  # the pair's customers are all taken out first
+                open_, sent = (heard["tables"][0][e] - own for e in pairs["ends"])
+                new = (STRENGTH + discount * open_) * np.maximum(sent - above, 1 - above) / (STRENGTH + heard["sent"][0])
+                tables = seat(pairs["n"], discount, new, np.random.default_rng([1, number, part])).astype(np.int32)
+                total = seating["total"] + tables if number >= SWEEPS - KEPT else seating["total"]
+                more, cuts = _sums(pairs["ends"], tables - 1, pairs["cuts"][-1]), pairs["cuts"]
+                found.append((part, _PAIRS, packed(tables=tables, total=total)))
+                found += [(p, part, packed(more=more[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+            return _rows(found)
+
+        return reseat
+
+    def answer(table: pa.Table, seating: pa.Table) -> pa.Table:
+        part, rows = _sorted_rows(seating)
+        pairs = unpacked(rows.pop(_PAIRS))
+        heard, discount, above = told(rows)
+        before, word, n, spelt, place = _merged(table)
+        _, _, (left, right) = _ends(before, word, parts)
+        total, different = heard["facts"][:2].tolist()
+        customers = heard["customers"][0]
+        known = customers[right] > 0
+        own = n * (1 - discount)
+        own[n > 1] = n[n > 1] - discount * pairs["total"] / KEPT
+        for tables, sent in zip(heard["tables"], heard["sent"], strict=True):
+            parent = np.where(known, tables[right] - above, STRENGTH + above * different) / (STRENGTH + sent)
+            own += (STRENGTH + discount * tables[left]) * parent / KEPT
+        model = (np.log10(own / (STRENGTH + customers[left])) + np.where(known, 0, spelt)).astype(np.float32)
+        base = np.log10((customers[right] + 0.5) / (total + 0.5 * (different + 1))).astype(np.float32)
+        sizes = [len(unpacked(d.as_py())["n"]) for d in table["data"]]
+        return _rows([
+            (source, part, packed(known=known[at], base=base[at], model=model[at]))
+            for source, at in zip(table["source"].to_pylist(), np.split(place, np.cumsum(sizes)[:-1]), strict=True)
+        ])
+
+    opened = questions.groupBy("target").applyInArrow(open_, _PACKED)
+    state = opened.groupBy("target").applyInArrow(lambda rows: add_up(0)(rows), _PACKED)
+    for number in range(SWEEPS):
+        for step in (sweep(number), add_up(number + 1)):
+            state = opened.groupBy("target").cogroup(state.groupBy("target")).applyInArrow(step, _PACKED)
+    return questions.groupBy("target").cogroup(state.groupBy("target")).applyInArrow(answer, _PACKED)
+
+
+def _source(number: int) -> int:
+    return (TaskContext.get().partitionId() << 32) + number
+
+
+def pair_scores(pairs: DataFrame, parts: int = 8) -> DataFrame:
     """Log10 probabilities of each pair's word: before, word, n, known, base (by word counts) and model (after the word before).
 
     Words that training never saw are one outcome here; their spelling tells them apart.
     """
-    contexts, words = _totals(pairs, "before"), _totals(pairs, "word")
-    once, twice = (F.count(F.when(F.col("n") == k, 1)) for k in (1, 2))
-    discount = discount_of(*pairs.agg(once, twice).first())
-    above = discount_of(*words.select(F.col("pairs").alias("n")).agg(once, twice).first())
-    several = seated(pairs, contexts, words, discount, above)
-
-    def with_tables(totals: DataFrame, key: str) -> DataFrame:
-        """The tables of each word's pairs in every kept sweep."""
-        more = several.groupBy(key).agg(*[F.sum(t).alias(t) for t in _SAMPLES])
-        tables = [(F.col(f"{key}_single") + F.coalesce(t, F.lit(0))).alias(t) for t in _SAMPLES]
-        return totals.join(more, key, "left").select(key, F.col(f"{key}_n").alias("n_all"), *tables)
-
-    words = staged(with_tables(words, "word"), "words")
-    total, different, *sent = words.agg(
-        F.coalesce(F.sum("n_all"), F.lit(0)), F.count(F.when(F.col("n_all") > 0, 1)),
-        *[F.coalesce(F.sum(t), F.lit(0)) for t in _SAMPLES],
-    ).first()
-    known = F.col("n_all") > 0
-    parents = [
-        (F.when(known, F.col(t) - above).otherwise(STRENGTH + above * different) / (STRENGTH + all_)).alias(f"parent_{t}")
-        for t, all_ in zip(_SAMPLES, sent, strict=True)
-    ]
-    base = F.log10((F.col("n_all") + 0.5) / (total + 0.5 * (different + 1))).cast("float").alias("base")
-    words = words.select("word", known.alias("known"), base, *parents)
-    backs = [((STRENGTH + discount * F.col(t)) / KEPT).alias(f"back_{t}") for t in _SAMPLES]
-    contexts = with_tables(contexts, "before").select("before", (STRENGTH + F.col("n_all")).alias("all"), *backs)
-
-    mean = sum((F.col(t) for t in _SAMPLES), F.lit(0)) / KEPT
-    own = pairs.where("n < 2").select("before", "word", "n", (F.col("n") * (1 - discount)).alias("own")).union(
-        several.select("before", "word", "n", F.col("n") - discount * mean)
-    )
-    model = sum((F.col(f"back_{t}") * F.col(f"parent_{t}") for t in _SAMPLES), F.col("own")) / F.col("all")
-    return _with_values(_with_values(own, contexts, "before"), words, "word").select(
-        "before", "word", "n", "known", "base", F.log10(model).cast("float").alias("model")
-    )
-
 
-def _hot_pairs(scores: DataFrame) -> tuple[np.ndarray, ...]:
-    """The most frequent pairs of frequent words, at most ``HOT``: sorted keys, known, base and model."""
-    frequent = scores.where("before >= 0 and word >= 0 and n > 0")
-    step = F.floor(4 * F.log2("n"))
-    least, many = 1 << 10, 0
-    for size, count in sorted(frequent.groupBy(step).count().collect(), reverse=True):
-        many += count
-        if many > HOT:
-            break
-        least = size
-    hot = frequent.where(step >= least).select(_key(F.col("before"), F.col("word")).alias("key"), "known", "base", "model").toArrow()
-    order = np.argsort(hot["key"].to_numpy())
-    return tuple(hot[c].to_numpy()[order] for c in hot.column_names)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            before, word, n = (batch[k].to_numpy() for k in ("before", "word", "n"))
+            asked, _ = _questions(before, word, {"n": n, "spelt": np.zeros(len(n), np.float32)}, parts)
+            yield from _rows([(part, _source(number), data) for part, data in asked]).to_batches()
 
+    def rows(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        found = unpacked(asked["data"][0].as_py()) | unpacked(answers["data"][0].as_py())
+        return pa.table({k: found[k] for k in ("before", "word", "n", "known", "base", "model")})
 
-def _key(before, word):
-    return before * (2 * KNOWN) + word
+    questions = staged(pairs.mapInArrow(ask, _PACKED), "word-pairs")
+    return questions.groupBy("source", "target").cogroup(answered(questions, parts).groupBy("target", "source")).applyInArrow(
+        rows, "before long, word long, n long, known boolean, base float, model float"
+    )
 
 
 def scored(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -333,62 +421,64 @@ def scored(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "tex
     more word standing for all unseen ones) and score (that of the text under the model).  Repeated
     rows are each scored, and count in training as often.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col(key), F.col(text).alias("_text"), F.col(held_out).alias("_held"))
-    words = staged(word_counts(docs.where(~F.col("_held")), "_text"), "word-counts")
-    top = words.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("_text"), F.col(held_out).alias("held_out"))
+    words = staged(word_counts(docs.where(~F.col("held_out")), "_text"), "word-counts")
+    top = words.orderBy(F.desc("n"), "word").limit(KNOWN).select("word").toArrow()["word"].to_pylist()
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     spelling, rest = learnt_spelling(words)
-    numbers = spark.sparkContext.broadcast(WordNumbers((bytes(r["word"]), i) for i, r in enumerate(top)))
-    pairs = staged(pair_counts(docs, numbers), "word-pairs")
-    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    scores = staged(pair_scores(pairs), "pair-scores")
-    sent = spark.sparkContext.broadcast(_hot_pairs(scores))
-
-    key_type = docs.schema[key].dataType.simpleString()
-    names = ["key", "held_out", "n_tokens", "known", "base", "model", "before", "word", "spelt"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, *values = sent.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part, rows = batch.slice(start, 1000), []
-                for value in part.column(1):
-                    before, word = numbers.value.pairs(value.as_py())
-                    wanted = np.where((before >= 0) & (word >= 0), _key(np.maximum(before, 0), word), -1)
-                    at = np.searchsorted(keys, wanted)
-                    at[at == len(keys)] = 0
-                    hit = keys[at] == wanted if len(keys) else np.zeros(len(at), bool)
-                    sums = [float(v[at[hit]].sum(dtype=np.float64)) for v in values]
-                    spelt = np.zeros(len(word), np.float32)
-                    rare = np.flatnonzero(word < 0)
-                    if len(rare):
-                        written = words_of(value.as_py())
-                        spelt[rare] = spelling.of([written[i] for i in rare]) - rest
-                    rows.append((len(word), int(sums[0]), *sums[1:], before[~hit], word[~hit], spelt[~hit]))
-                types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), *map(pa.list_, (pa.int64(), pa.int64(), pa.float32()))]
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), *columns], names)
-
-    schema = (
-        f"key {key_type}, held_out boolean, n_tokens long, known long, base double, model double, "
-        "before array<long>, word array<long>, spelt array<float>"
-    )
-    local = staged(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
-    joined = (
-        local.select("row", F.inline(F.arrays_zip("before", "word", "spelt"))).join(scores, ["before", "word"]).groupBy("row")
-        .agg(
-            F.count(F.when(F.col("known"), 1)).alias("more_known"),
-            F.sum("base").alias("more_base"),
-            F.sum(F.col("model") + F.when(F.col("known"), 0.0).otherwise(F.col("spelt"))).alias("more_model"),
-        )
-    )
-    return local.select("row", "key", "held_out", "n_tokens", "known", "base", "model").join(joined, "row", "left").select(
-        F.col("key").alias(key), "held_out", "n_tokens",
-        (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (F.col("model") + F.coalesce("more_model", F.lit(0.0))).alias("score"),
-    )
+    numbers = docs.sparkSession.sparkContext.broadcast(WordNumbers(zip(top, range(1, KNOWN + 1), strict=False)))
+    parts = 1 + total // _PART_PAIRS
+
+    key_type = docs.schema["key"].dataType.simpleString()
+    columns = f"key {key_type}, held_out boolean, source long, number long, n_tokens long, places binary, target long, data binary"
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in enumerate(_blocks(batches)):
+            sizes, words, found = _encoded(block)
+            words = words.to_pylist()
+            ids = np.fromiter(map(numbers.value.__getitem__, words), np.int64, len(words))
+            learnt = np.repeat(pc.equal(block["held_out"], False).fill_null(False).to_numpy(), sizes)
+            new = np.flatnonzero((ids < 0) & (np.bincount(found[learnt], minlength=len(words)) == 0))  # others are known
+            spelt = np.zeros(len(words), np.float32)
+            spelt[new] = spelling.of([words[i] for i in new]) - rest
+            ends = np.cumsum(sizes)
+            before = np.append(0, found[:-1].astype(np.int64) + 1)
+            before[(ends - sizes)] = 0  # nothing stands before the first word
+            pairs, place = np.unique(before * len(words) + found, return_inverse=True)
+            n = np.bincount(place[learnt], minlength=len(pairs)).astype(np.int32)
+            left, right = np.append(START, ids)[pairs // len(words)], pairs % len(words)
+            asked, order = _questions(left, ids[right], {"n": n, "spelt": spelt[right]}, parts)
+            at = np.empty(len(order), np.int64)
+            at[order] = np.arange(len(order))
+            texts = np.arange(len(sizes))
+            places = np.sort((np.repeat(texts, sizes) << 32) + at[place]) & 0xFFFFFFFF  # a text's sum needs no order
+            rows = pa.table({
+                "key": block["key"], "held_out": block["held_out"], "source": np.full(len(sizes), _source(number)), "number": texts,
+                "n_tokens": sizes.astype(np.int64),
+                "places": pa.array([packed(steps=np.diff(places, prepend=0).astype(np.int32)), *[None] * (len(sizes) - 1)], pa.binary()),
+            })
+            questions = _rows([(part, _source(number), data) for part, data in asked])
+            yield from pa.concat_tables([rows, questions], promote_options="default").to_batches()
+
+    blocks = staged(docs.mapInArrow(read, columns), "word-pairs")
+
+    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        _, rows = _sorted_rows(answers)
+        heard = [unpacked(data) for data in rows.values()]
+        texts = texts.sort_by("number")
+        places = np.cumsum(unpacked(texts["places"][0].as_py())["steps"], dtype=np.int64)  # the first row has those of all
+        starts = np.cumsum(texts["n_tokens"].to_numpy()) - texts["n_tokens"].to_numpy()
+        sums = [
+            np.add.reduceat(np.concatenate([h[k] for h in heard])[places], starts, dtype=t)
+            for k, t in (("known", np.int64), ("base", np.float64), ("model", np.float64))
+        ]
+        return pa.table([texts["key"], texts["held_out"], texts["n_tokens"], *map(pa.array, sums)], [key, "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    answers = answered(blocks.where("target is not null").select("target", "source", "data"), parts)
+    texts = blocks.where("target is null").select("source", "number", "key", "held_out", "n_tokens", "places")
+    return texts.groupBy("source").cogroup(answers.groupBy("target")).applyInArrow(
+        add_up, f"`{key}` {key_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    ).select(key, "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def perplexity(scores: DataFrame, score: str = "score") -> DataFrame:

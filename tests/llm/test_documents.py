@@ -1,6 +1,7 @@
 """Operators on documents, against plain computations over small made-up rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -251,6 +252,26 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert pitman_yor.scored(docs.limit(0), "held").count() == 0
 
 
+def test_language_model_keeps_no_row_for_each_word_pair(spark, monkeypatch):
+    rng = random.Random(15)
+    words = prose(90, 400).split()
+    texts = {k: " ".join(rng.choices(words, k=100)) + f"\x1c \x0bONCE{k}\n" for k in range(60)} | {60: None, 61: " \t"}
+    kept, staged = [], pitman_yor.staged
+    monkeypatch.setattr(pitman_yor, "staged", lambda df, purpose: kept.append((purpose, staged(df, purpose))) or kept[-1][1])
+    monkeypatch.setattr(pitman_yor, "_PART_PAIRS", 1000, raising=False)  # several parts
+    found = pitman_yor.scored(rows(spark, texts.items()).selectExpr("*", "doc_id % 5 = 1 as held"), "held").collect()
+    tokens = {k: [*(t or "").encode().lower().split(), b""] for k, t in texts.items()}
+    counts = Counter(w for k, t in tokens.items() if k % 5 != 1 for w in t)
+    total = sum(counts.values())
+    assert len(found) == len(texts)
+    for row in found:
+        seen = [counts[w] for w in tokens[row.doc_id]]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(seen), sum(n > 0 for n in seen), total)
+        assert abs(row.base_score - sum(math.log10((n + 0.5) / (total + 0.5 * (len(counts) + 1))) for n in seen)) < 1e-3
+    pairs = {pair for t in tokens.values() for pair in zip([None, *t], t, strict=False)}
+    assert sum(df.count() for purpose, df in kept if purpose != "word-counts") < len(pairs) / 10
+
+
 def test_predictive_probabilities_add_up_to_one(spark):
     import numpy as np
 
