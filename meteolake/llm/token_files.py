@@ -20,14 +20,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteolake.llm.units import UnitEncoder
+from meteolake.llm.units import BatchEncoder, Ragged
 
 # Byte lengths of the four tokens that a control byte describes.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
-_BLOCK_TOKENS = 2 << 20
+_BLOCK_BYTES = 8 << 20  # of text
+# How byte-level vocabularies write white space and control characters.  Here, a space also
+# begins a new piece, and \xff does only that.
+_ASCII_SYMBOLS = {chr(i): chr(256 + i) for i in range(32)} | {"\x7f": "\u0121", " ": " \u0120", "\xff": " "}
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -56,9 +60,10 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> UnitEncoder:
+def _encoder(tokenizer_file: str) -> BatchEncoder:
     """For byte-level BPE tokenizers without normalizer; special tokens' names count as ordinary text."""
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import CharDelimiterSplit
 
     tokenizer = Tokenizer.from_str(tokenizer_file)
     if tokenizer.normalizer is not None or type(tokenizer.pre_tokenizer).__name__ != "ByteLevel":
@@ -71,59 +76,64 @@ def _encoder(tokenizer_file: str) -> UnitEncoder:
     def ids(text: str) -> list[int]:
         return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def words(parts: list[str]) -> list[bytes]:
-        """Encodes all parts as one text, and cuts its ids where a space begins."""
-        found = np.array(ids("".join(parts)), "<u4")
-        cuts = [*(4 * np.flatnonzero(begins_with_space[found])).tolist(), 4 * len(found)]
-        data = found.tobytes()
-        return [data[a:b] for a, b in pairwise(cuts)]
+    def words(parts: list[str]) -> Ragged:
+        """Encodes some hundred parts at a time as one text; a part's ids begin where a space does."""
+        found = np.array([i for at in range(0, len(parts), 256) for i in ids("".join(parts[at : at + 256]))], "<u4")
+        return found, np.diff(np.flatnonzero(begins_with_space[found]), append=len(found))
 
-    return UnitEncoder(ids, merge_words=words)
+    merges = Tokenizer.from_str(tokenizer_file)
+    merges.encode_special_tokens = True
+    merges.pre_tokenizer = CharDelimiterSplit(" ")
 
+    def pieces(parts: list[str]) -> Ragged:
+        """Encodes parts that need no more splitting; a lone space goes before those without one, to tell where they begin."""
+        found = []
+        for at in range(0, len(parts), 256):
+            text = "".join([p if p[0] == " " else " \xff" + p for p in parts[at : at + 256]])
+            for character, symbol in _ASCII_SYMBOLS.items():
+                text = text.replace(character, symbol)
+            found += merges.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        found = np.array(found, "<u4")
+        begins = np.flatnonzero(begins_with_space[found])
+        added = np.array([p[0] != " " for p in parts])
+        return np.delete(found, begins[added]), np.diff(begins, append=len(found)) - added
 
-def _block(keys: list, lengths: list[int], tokens: bytes, before: int) -> dict:
-    ids = np.frombuffer(tokens, "<u4")
+    return BatchEncoder(ids, words, pieces)
+
+
+def _block(keys: pa.Array, lengths: np.ndarray, ids: np.ndarray, before: int) -> pa.RecordBatch:
     counts = np.bincount(ids)
     vocabulary = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     rank_of = np.zeros(len(counts), "<u4")
     rank_of[vocabulary] = np.arange(len(vocabulary))
     control, data = encode_ranks(rank_of[ids])
-    return {
-        "before": before, "total": len(ids), "keys": keys, "n_tokens": lengths,
-        "vocabulary": vocabulary.astype("<u4").tobytes(), "control": control, "data": data,
+    row = {
+        "before": pa.array([before]), "total": pa.array([len(ids)]),
+        "keys": pa.ListArray.from_arrays([0, len(keys)], keys), "n_tokens": pa.array([lengths]),
+        "vocabulary": pa.array([vocabulary.astype("<u4").tobytes()]), "control": pa.array([control]), "data": pa.array([data]),
     }
+    return pa.RecordBatch.from_arrays(list(row.values()), list(row))
 
 
 def write_token_files(
     docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, key: str = "doc_id", text: str = "text"
 ) -> None:
     """Encodes every document and writes the token folder ``path``; ``tokenizer`` is the JSON text of a tokenizer."""
-    end = np.array([end_id], "<u4").tobytes()
     key_type = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        before, keys, lengths, tokens = 0, [], [], bytearray()
-        key_arrow = None
-
-        def batch() -> pa.RecordBatch:
-            block = _block(keys, lengths, bytes(tokens), before)
-            types = {"keys": pa.list_(key_arrow)}
-            return pa.RecordBatch.from_arrays([pa.array([v], types.get(name)) for name, v in block.items()], list(block))
-
-        for batch_in in batches:
-            key_arrow = batch_in.schema.types[0]
-            for k, document in zip(batch_in.column(0), batch_in.column(1), strict=True):
-                ids = encoder.ids(document.as_py() or "") + end
-                keys.append(k.as_py())
-                lengths.append(len(ids) // 4)
-                tokens += ids
-                if len(tokens) >= 4 * _BLOCK_TOKENS:
-                    yield batch()
-                    before += len(tokens) // 4
-                    keys, lengths, tokens = [], [], bytearray()
-        if keys:
-            yield batch()
+        before = 0
+        for batch in batches:
+            texts = pc.fill_null(batch.column(1), "")
+            block_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _BLOCK_BYTES
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(block_of)) + 1).tolist(), len(texts)]):
+                if start == stop:
+                    continue
+                ids, lengths = encoder.ids_of_all(texts[start:stop])
+                ids = np.insert(ids, np.cumsum(lengths), end_id)
+                yield _block(batch.column(0)[start:stop], lengths + 1, ids, before)
+                before += len(ids)
 
     (
         docs.select(F.col(key), F.col(text))

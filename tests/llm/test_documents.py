@@ -10,6 +10,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -73,6 +74,29 @@ def test_words_encoded_together_have_the_ids_of_the_library(vocabularies):
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_at_once_have_the_ids_of_the_library(vocabularies):
+    library = Tokenizer.from_str(vocabularies[0])
+    library.encode_special_tokens = True
+    encoder = token_files._encoder.__wrapped__(vocabularies[0])
+    calls = []
+    find = encoder._units._learn
+    encoder._units._learn = lambda units: calls.append(len(units)) or find(units)
+    odd = ["a <|endoftext|> b<|endoftext|>", " ".join(random_texts()), "\x00 \x7f a\x1f \x85b \xa0 c", "\u0558 x\u0558y", "it's \n\n\tso  ", "  x"]
+    texts = [*odd, *random_texts()]
+    for _ in range(2):
+        ids, lengths = encoder.ids_of_all(pa.array(texts))
+        for text, found in zip(texts, np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
+            assert found.tolist() == library.encode(text, add_special_tokens=False).ids, text
+    assert len(calls) == 1  # nothing is encoded again
+
+
+def test_a_full_memo_still_finds_all_ids():
+    full = units._Memo(lambda new: (np.array([ord(c) for s in new for c in s], "<u4"), np.array([len(s) for s in new])), 2)
+    for strings in (["ab", "c", "ab"], ["", "c", "def"], ["def", "ab"], ["gh", "i", "j"] * 2, ["k", "lmn", "o", "p"], ["ab", "k"]):
+        ids, _ = units.take(*full.find(strings))
+        assert "".join(map(chr, ids)) == "".join(strings)
+
+
 def test_token_files_round_trip(spark, workdir, vocabularies):
     library = Tokenizer.from_str(vocabularies[0])
     library.encode_special_tokens = True
