@@ -70,11 +70,7 @@ def export_tables(spark: SparkSession, source, target: str | None = None) -> Dat
     """
     t = Tables.of(spark, source)
     out = (target or fresh_scratch_folder(spark, "export")).rstrip("/")
-    written = []
-    for name in STAR_TABLES:
-        df = t.read(name)
-        write_snapshot(df, f"{out}/{name}")
-        written.append((name, df.count()))
+    written = [(name, write_snapshot(t.read(name), f"{out}/{name}")) for name in STAR_TABLES]
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 

@@ -17,15 +17,34 @@ from meteolake.functions.numeric import exact_mean_2dp, hundredths, round2
 from meteolake.functions.period import DEFAULT_END, DEFAULT_START, restrict_to_period
 from meteolake.operators.ranking import best_by, numbered_within, take_top
 from meteolake.operators.sequence import with_global_position
-from meteolake.tables import CITIES, CONDITIONS, MEASUREMENTS, Tables
+from meteolake.tables import CITIES, CONDITIONS, MEASUREMENTS, Tables, scratch_root
 
 FREQUENCY_COLUMNS = ["city_id", "city_name", "weather_main", "frequency"]
 
+# The name of a frame with the period's facts, summed up once for several reports.
+PERIOD_SUMS = "period_sums"
+
 
 def _period_facts(t: Tables, start, end) -> DataFrame:
     return restrict_to_period(t.read(MEASUREMENTS), start, end)
 
 
+def _summands(t: Tables, start, end) -> DataFrame:
+    """What reports add up per city and condition: a row for each fact, or for those already summed up."""
+    if PERIOD_SUMS in t.frames:
+        return t.frames[PERIOD_SUMS]
+    return _period_facts(t, start, end).select(
+        "city_id", "weather_id", F.lit(1).cast("bigint").alias("readings"), hundredths("temperature").alias("_t_sum"),
+        F.col("temperature").isNotNull().cast("bigint").alias("_t_n"), "temp_max",
+    )
+
+
+def _sum_up(summands: DataFrame) -> DataFrame:
+    """One row per city and condition, which reports can add up further."""
+    sums = [F.sum(c).alias(c) for c in ("readings", "_t_sum", "_t_n")]
+    return summands.groupBy("city_id", "weather_id").agg(*sums, F.max("temp_max").alias("temp_max"))
+
+
 def _cities(t: Tables) -> DataFrame:
     return t.read(CITIES).select("city_id", "city_name")
 
@@ -33,10 +52,10 @@ def _cities(t: Tables) -> DataFrame:
 def _frequencies(t: Tables, start, end) -> DataFrame:
     """Facts per (city, weather_main) in the period, inner-joined to both dimensions."""
     per_id = (
-        _period_facts(t, start, end)
+        _summands(t, start, end)
         .where(F.col("city_id").isNotNull() & F.col("weather_id").isNotNull())
         .groupBy("city_id", "weather_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("readings").alias("n"))
     )
     labelled = per_id.join(t.read(CONDITIONS).select("weather_id", "weather_main"), "weather_id")
     per_label = labelled.groupBy("city_id", "weather_main").agg(F.sum("n").alias("frequency"))
@@ -50,7 +69,7 @@ def _frequency_order():
 def distinct_conditions(spark: SparkSession, source, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Condition groups (``weather_main``) seen in any city during the period."""
     t = Tables.of(spark, source)
-    ids = _period_facts(t, start, end).where(F.col("weather_id").isNotNull()).select("weather_id").distinct()
+    ids = _summands(t, start, end).where(F.col("weather_id").isNotNull()).select("weather_id").distinct()
     return ids.join(t.read(CONDITIONS), "weather_id").select("weather_main").distinct()
 
 
@@ -83,8 +102,8 @@ def _temperature_parts(facts: DataFrame) -> list:
 def avg_temperature_per_city(spark: SparkSession, source, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Mean temperature per city, the exact mean rounded to DECIMAL(10,2)."""
     t = Tables.of(spark, source)
-    facts = _period_facts(t, start, end).where(F.col("city_id").isNotNull())
-    per_city = facts.groupBy("city_id").agg(*_temperature_parts(facts))
+    facts = _summands(t, start, end).where(F.col("city_id").isNotNull())
+    per_city = facts.groupBy("city_id").agg(F.sum("_t_sum").alias("_t_sum"), F.sum("_t_n").alias("_t_n"))
     return per_city.join(_cities(t), "city_id").select(
         "city_id", "city_name", exact_mean_2dp("_t_sum", "_t_n").alias("avg_temperature")
     )
@@ -92,7 +111,7 @@ def avg_temperature_per_city(spark: SparkSession, source, start=DEFAULT_START, e
 
 def _max_temperature_per_city(t: Tables, start, end) -> DataFrame:
     per_city = (
-        _period_facts(t, start, end)
+        _summands(t, start, end)
         .where(F.col("city_id").isNotNull())
         .groupBy("city_id")
         .agg(round2(F.max("temp_max")).alias("max_temperature"))
@@ -253,12 +272,16 @@ def period_reports(spark: SparkSession, source, start=DEFAULT_START, end=DEFAULT
 def period_report_rows(spark: SparkSession, source, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """All eight period reports as one table: the report's name and each of its rows as JSON.
 
-    One plan for a dashboard feed; each report keeps its own aggregation and
-    only its (small) result rows are unioned.
+    One plan for a dashboard feed: only the (small) result rows are unioned.  Facts are
+    summed up per city and condition once for the six reports that need no more than that.
     """
+    t = Tables.of(spark, source)
+    scratch_root(spark)
+    summed = _sum_up(_summands(t, start, end)).checkpoint(eager=True)
+    t = Tables(spark, t.root, t.base, {**t.frames, PERIOD_SUMS: summed})
     parts = [
         df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
-        for name, df in period_reports(spark, source, start, end).items()
+        for name, df in period_reports(spark, t, start, end).items()
     ]
     out = parts[0]
     for p in parts[1:]:

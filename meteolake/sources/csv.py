@@ -9,7 +9,7 @@ A text that begins with a backslash gets one more, so that ``\\N`` itself isn't
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,13 @@ def _texts(df: DataFrame, changed) -> DataFrame:
     return df.withColumns({c: changed(F.col(c)) for c in texts})
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as CSV with a header into ``path``, replacing an earlier snapshot."""
+def write_snapshot(df: DataFrame, path: str) -> int:
+    """Writes ``df`` as CSV with a header into ``path``, replacing an earlier snapshot; returns the rows written."""
+    written = Observation()
     marked = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-    marked.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    counted = marked.observe(written, F.count(F.lit(1)).alias("n"))
+    counted.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    return written.get["n"]
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:

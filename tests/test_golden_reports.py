@@ -1,6 +1,7 @@
 """Ten hand-made facts that pin the period bounds, ties, rounding and daylight rules."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -121,3 +122,15 @@ def test_period_report_rows_cover_all_reports(spark, golden):
         "top_condition_overall": 1, "avg_temperature_per_city": 3, "hottest_city": 1,
         "widest_daily_variation": 1, "strongest_wind": 1,
     }
+
+
+def test_the_feed_equals_its_reports_and_reads_the_facts_three_times(spark, golden, workdir):
+    golden.read("measurements").write.parquet(f"{workdir}/measurements.parquet")
+    t = Tables(spark, workdir, frames={name: golden.read(name) for name in ("cities", "conditions")})
+    feed = reports.period_report_rows(spark, t)
+    found = sorted((r.report, *json.loads(r.row, parse_float=Decimal).values()) for r in feed.collect() if r.report != "distinct_conditions")
+    alone = {name: report.collect() for name, report in reports.period_reports(spark, golden).items() if name != "distinct_conditions"}
+    assert found == sorted((name, *r) for name, rows in alone.items() for r in rows)
+    # Once before, for all that is summed up per city and condition.
+    plan = feed._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "measurement_id" in line for line in plan.splitlines()) == 2

@@ -6,7 +6,7 @@ import pytest
 
 from meteolake.jobs import ingest, star, storage
 from meteolake.plans import loads, responses
-from meteolake.sources.csv import read_snapshot
+from meteolake.sources.csv import read_snapshot, write_snapshot
 from meteolake.tables import CITIES, CONDITIONS, MEASUREMENTS, RAW_READINGS, SCHEMAS, Tables
 
 
@@ -129,6 +129,12 @@ def test_export_round_trip_is_lossless(spark, tables_dir, workdir):
     assert read_snapshot(spark, f"{workdir}/{CITIES}", SCHEMAS[CITIES]).count() == t.read(CITIES).count()
 
 
+def test_a_snapshot_is_counted_while_it_is_written(spark, workdir):
+    cities = spark.createDataFrame([(i, "Made-up City", "1", "2") for i in range(7)], SCHEMAS[CITIES])
+    assert write_snapshot(cities, workdir) == 7
+    assert write_snapshot(cities.limit(0), workdir) == 0
+
+
 def test_partition_measurements(spark, base, workdir):
     target = f"{workdir}/measurements.parquet"
     df = storage.partition_measurements(spark, base, target)
