Ingest: compare new readings with the log only if it can have them already

Symptom: ingest_raw shuffles every new reading, and reads all ids of the log, to leave out readings that the log already has.
Evidence: With 260,106 responses and 1.6 million logged readings, a run shuffled 134 MB and read 4,210,726 rows; this join made up 42 MB and 1.6 million rows.
Fix: New readings are numbered after the largest id of the log, so they can't be in it. They are joined with it only if the smallest of them is no larger than that id, as after a run that stopped.
Effect: at 1 GB of input CPU 853 -> 685 s, shuffle 1.38 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.32 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 176 -> 109 MB; at 6 GB of input CPU 3111 -> 2931 s, shuffle 8.34 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 1.92 GB, longest task 55 -> 54 s, peak JVM execution memory of a task 252 -> 151 MB; with hot keys, at 1 GB of input CPU 775 -> 744 s, shuffle 1.37 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.32 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 176 -> 109 MB.

@@ -41,12 +41,16 @@ def _classified(t: Tables) -> tuple[DataFrame, Unread]:
 
 
 def _append_readings(t: Tables, classified: DataFrame) -> tuple[DataFrame, int]:
-    after = max(largest_id(t.read(RAW_READINGS)), largest_id(t.read(INGESTED_RESPONSES)))
+    newest = largest_id(t.read(RAW_READINGS))
+    after = max(newest, largest_id(t.read(INGESTED_RESPONSES)))
     numbered = number_readings(accepted_rows(classified), after)
     append(t, INGESTED_RESPONSES, numbered.select(*[F.col(f.name).cast(f.dataType) for f in INGESTED_RESPONSES_SCHEMA.fields]))
     new = unread(t, INGESTED_RESPONSES, "measurement_id", "publish")
-    published = new.beyond(t.read(RAW_READINGS).select("measurement_id"), "measurement_id")
-    rows = stage(reading_columns(new.rows.join(published, "measurement_id", "left_anti")))
+    unpublished = new.rows
+    if new.first is None or new.first <= newest:  # else the log can't have any of them
+        published = new.beyond(t.read(RAW_READINGS).select("measurement_id"), "measurement_id")
+        unpublished = unpublished.join(published, "measurement_id", "left_anti")
+    rows = stage(reading_columns(unpublished))
     n = append(t, RAW_READINGS, rows)
     leave_mark(t, new)
     return rows, n

@@ -11,11 +11,15 @@ from meteolake.tables import LOAD_MARKS, SCHEMAS, Tables
 
 
 class Unread(NamedTuple):
-    """Rows that a step hasn't handled, the key they start after (None: all rows), and the mark to leave."""
+    """Rows that a step hasn't handled, the key they start after (None: all rows), and the mark to leave.
+
+    None of them has a key below ``first``, if that is known.
+    """
 
     rows: DataFrame
     after: int | None
     mark: tuple | None
+    first: int | None = None
 
     def beyond(self, df: DataFrame, key: str) -> DataFrame:
         """The part of another table that can hold the same keys; old files are skipped by their statistics."""
@@ -36,11 +40,11 @@ def unread(t: Tables, table: str, key: str, step: str) -> Unread:
     last = t.read(LOAD_MARKS).where(F.col("step") == step).agg(F.max(F.struct("number", "up_to", "n_rows")).alias("m")).first()["m"]
     number, up_to, known = last or (0, None, 0)
     within = F.count(F.when(F.col(key) <= F.lit(up_to), 1)) if last else F.lit(0)
-    found, newest, total = rows.agg(within, F.max(key), F.count(key)).first()
+    found, oldest, newest, total = rows.agg(within, F.min(key), F.max(key), F.count(key)).first()
     mark = (step, number + 1, newest, total) if newest is not None and (newest, total) != (up_to, known) else None
     if not last or found != known:
-        return Unread(rows, None, mark)
-    return Unread(rows.where((F.col(key) > up_to) | F.col(key).isNull()), up_to, mark)
+        return Unread(rows, None, mark, oldest)
+    return Unread(rows.where((F.col(key) > up_to) | F.col(key).isNull()), up_to, mark, up_to + 1)
 
 
 def leave_mark(t: Tables, done: Unread) -> None:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from meteolake.jobs import ingest, star, storage
+from meteolake.jobs.appends import stage
 from meteolake.plans import loads, responses
 from meteolake.sources.csv import read_snapshot, write_snapshot
 from meteolake.tables import CITIES, CONDITIONS, MEASUREMENTS, RAW_READINGS, SCHEMAS, Tables
@@ -49,6 +50,23 @@ def test_restart_after_a_stop_finishes_like_one_run(spark, base, workdir, tmp_pa
         assert bag(stopped.read(name)) == bag(whole.read(name)), name
 
 
+def test_readings_are_compared_with_the_log_only_if_it_can_have_them(spark, base, workdir, monkeypatch):
+    t, plans = Tables(spark, root=workdir, base=base), []
+
+    def staged(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(df)
+
+    monkeypatch.setattr(ingest, "stage", staged)
+    with monkeypatch.context() as stopped:  # a run that ends before it leaves marks
+        stopped.setattr(ingest, "leave_mark", lambda *_: None)
+        first = ingest.ingest(t)[RAW_READINGS]
+    assert first > 0 and "Join" not in plans[-1]
+    assert ingest.ingest(t)[RAW_READINGS] == 0 and "Join LeftAnti" in plans[-1]
+    ids = t.read(RAW_READINGS).select("measurement_id")
+    assert ids.count() == ids.distinct().count() == spark.read.parquet(f"{base}/raw_readings.parquet").count() + first
+
+
 def test_replay_in_batches_equals_one_refresh(spark, base, workdir, tmp_path):
     single = as_counts(star.refresh_star_schema(spark, base, target=str(tmp_path / "single")))
     replay = star.replay_loads_in_batches(spark, base, batches=4, target=workdir).collect()
