@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake.functions.clock import utc_date
-from meteolake.jobs.appends import stage
 from meteolake.sources.csv import read_snapshot, write_snapshot
 from meteolake.tables import (
     CITIES,
@@ -123,17 +122,19 @@ def _stored_files(spark: SparkSession, folder: str, file_mb: float) -> DataFrame
         .load(folder).select(_place("path"), "length")  # so the files' contents aren't read
     )
     full = F.greatest(F.ceil(F.sum("length") / F.lit(file_mb * 1024 * 1024)), F.lit(1))
-    return stage(listed.groupBy("place").agg(F.count(F.lit(1)).alias("files"), full.alias("allowed")))
+    return listed.groupBy("place").agg(F.count(F.lit(1)).alias("files"), full.alias("allowed"))
 
 
-def _total(files: DataFrame, column: str) -> int:
-    return int(files.agg(F.sum(column)).first()[0] or 0)
+def _over_all_places(files: DataFrame) -> Row:
+    """The files that a table has and may have, how many of its places have too many, and one of the places."""
+    total = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("files", "allowed")]
+    return files.agg(*total, F.count_if(F.col("files") > F.col("allowed")).alias("crowded"), F.max("place").alias("place")).first()
 
 
-def _dealt(rows: DataFrame, files: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
+def _dealt(rows: DataFrame, files: DataFrame, found: Row, key: str) -> tuple[DataFrame, list[str]]:
     """Rows dealt so that each place gets at most as many files as it may have; and the partition columns."""
-    folders = [part.split("=")[0] for part in files.first()["place"].split("/") if part]
-    n_files = _total(files, "allowed")
+    folders = [part.split("=")[0] for part in found["place"].split("/") if part]
+    n_files = found["allowed"]
     if not folders:  # in order of the key, so that filters on it skip files
         return (rows.repartitionByRange(n_files, key) if n_files > 1 else rows.coalesce(1)), []
     share = F.pmod(F.xxhash64(key), F.coalesce("allowed", F.lit(1))).alias("_share")
@@ -159,14 +160,15 @@ def compact_tables(spark: SparkSession, warehouse: str, file_mb: float = 64) ->
             continue
         rows = spark.read.parquet(folder)
         n_rows, files = rows.count(), _stored_files(spark, folder, file_mb)
-        before = _total(files, "files")
+        before = found = _over_all_places(files)
         # Fewer files take less space, so new ones can still be too many for what they hold: then once more.
-        while not files.where("files > allowed").isEmpty():
-            ready[name] = t.prepare(name, *_dealt(rows, files, KEYS[name]))
+        while found["crowded"]:
+            ready[name] = t.prepare(name, *_dealt(rows, files, found, KEYS[name]))
             if t.prepared(name, ready[name]).count() != n_rows:
                 raise RuntimeError(f"the new files of {name} don't hold all its rows; no table was replaced")
             files = _stored_files(spark, f"{t.root}/{name}.versions/{ready[name]}", file_mb)
-        listing.append((name, n_rows, before, _total(files, "files")))
+            found = _over_all_places(files)
+        listing.append((name, n_rows, before["files"], found["files"]))
     for name, number in ready.items():
         t.publish(name, number)
     return spark.createDataFrame(listing, "table_name string, row_count bigint, files_before bigint, files_after bigint")

@@ -95,6 +95,18 @@ def test_compacted_tables_keep_rows_and_partitions_in_fewer_files(spark, base, w
     assert all(r.files_before == r.files_after == first[r.table_name].files_after for r in second)
 
 
+def test_stored_files_are_summed_up_in_one_go(spark, base):
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("compaction", "nothing to compact")
+    try:
+        found = storage.compact_tables(spark, base)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # For each table: one job for its schema, two to count its rows, three to sum up its files.
+    assert len(jobs.getJobIdsForGroup("compaction")) <= 6 * 4
+    assert all(r.files_before == r.files_after == 1 for r in found.collect())
+
+
 def test_loads_start_from_their_mark_but_find_late_readings(spark, base, workdir):
     log = spark.read.parquet(f"{base}/raw_readings.parquet")
     late, newest = (log.agg(f("measurement_id")).first()[0] for f in (F.min, F.max))
